@@ -3,7 +3,8 @@
 * ``geo_clusters``: k-means on position, market areas independent of the
   neighbourhood labels.
 * ``occupancy_model``: gradient-boosted trees predicting occupancy from
-  price, room category, neighbourhood, rating and capacity.
+  price, room category, neighbourhood, rating, capacity and the reported
+  availability.
 * ``price_recommendation``: a comparable-listings price, adjusted for the
   listing's occupancy against its comparables and for the calendar's
   seasonal demand.
@@ -21,7 +22,9 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
     HashingTF, IDF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler,
 )
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +62,9 @@ def geo_clusters(enriched: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
                     "cluster_avg_monthly_revenue"))
 
 
-OCCUPANCY_FEATURES = ("price", "review_scores_rating", "accommodates")
+# Numeric features of the occupancy model. The reported availability_365 is known for a new
+# listing as soon as it is scraped and is by far the strongest predictor of occupancy.
+OCCUPANCY_FEATURES = ("price", "review_scores_rating", "accommodates", "availability_365")
 
 
 def occupancy_model(enriched: DataFrame, seed: int = 11, max_iter: int = 40) -> DataFrame:
@@ -68,8 +73,10 @@ def occupancy_model(enriched: DataFrame, seed: int = 11, max_iter: int = 40) ->
     Returns id, split ('train' or 'test'), actual and predicted occupancy,
     so held-out accuracy can be read off the test rows.
     """
+    # Trees split on a sentinel: a missing numeric feature becomes -1.
     data = enriched.select(
-        "id", "occupancy_rate", *OCCUPANCY_FEATURES,
+        "id", "occupancy_rate",
+        *[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in OCCUPANCY_FEATURES],
         room_category("room_type").alias("room_category"),
         F.coalesce("neighbourhood_cleansed", F.lit("(none)")).alias("neighbourhood"),
         holdout_flag(F.col("id")).alias("_test"))
@@ -127,12 +134,17 @@ def price_recommendation(enriched: DataFrame, clean_calendar: DataFrame,
         (recommended * F.coalesce(peak_factor, F.lit(1.0))).alias("peak_month_price"))
 
 
+REG_GRID = (0.01, 0.1, 1.0, 10.0, 100.0)
+
+
 def review_rating_model(clean_reviews: DataFrame, num_features: int = 1 << 16,
-                        reg: float = 0.05) -> DataFrame:
+                        reg_grid: tuple = REG_GRID, seed: int = 5) -> DataFrame:
     """Learn stars from comment text on rated reviews; score every review.
 
-    Returns id, listing_id, split ('train', 'test' or 'unrated'), the given
-    rating (NULL when unrated) and the predicted rating clipped to 1-5.
+    The regularisation strength is chosen on a validation share of the
+    training rows. Returns id, listing_id, split ('train', 'test' or
+    'unrated'), the given rating (NULL when unrated) and the predicted
+    rating clipped to 1-5.
     """
     data = clean_reviews.select(
         "id", "listing_id", "comments", "review_scores_rating",
@@ -143,10 +155,17 @@ def review_rating_model(clean_reviews: DataFrame, num_features: int = 1 << 16,
                        toLowercase=True),
         HashingTF(inputCol="_tok", outputCol="_tf", numFeatures=num_features),
         IDF(inputCol="_tf", outputCol="_x", minDocFreq=2),
-        LinearRegression(featuresCol="_x", labelCol="review_scores_rating",
-                         predictionCol="_pred", regParam=reg, elasticNetParam=0.0, maxIter=50),
+        # L-BFGS keeps one gradient vector per task; the normal-equation solver
+        # would build a features-by-features matrix.
     ]
-    model = Pipeline(stages=stages).fit(data.where(F.col("split") == "train"))
+    regression = LinearRegression(featuresCol="_x", labelCol="review_scores_rating", solver="l-bfgs",
+                                  predictionCol="_pred", elasticNetParam=0.0, maxIter=50)
+    tuned = TrainValidationSplit(
+        estimator=Pipeline(stages=[*stages, regression]),
+        estimatorParamMaps=ParamGridBuilder().addGrid(regression.regParam, list(reg_grid)).build(),
+        evaluator=RegressionEvaluator(labelCol="review_scores_rating", predictionCol="_pred"),
+        trainRatio=0.8, seed=seed)
+    model = tuned.fit(data.where(F.col("split") == "train")).bestModel
     scored = model.transform(data)
     return scored.select(
         "id", "listing_id", "split", "review_scores_rating",

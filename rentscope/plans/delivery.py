@@ -24,8 +24,8 @@ class Delivery:
         self.spark = spark
         self.data_dir = str(data_dir)
 
-    def raw(self, table: str) -> DataFrame:
-        return read_raw(self.spark, self.data_dir, table)
+    def raw(self, table: str, ordered: bool = True) -> DataFrame:
+        return read_raw(self.spark, self.data_dir, table, ordered)
 
     def reference(self, table: str) -> DataFrame:
         return read_reference(self.spark, self.data_dir, table)
@@ -36,7 +36,7 @@ class Delivery:
 
     @cached_property
     def raw_calendar(self) -> DataFrame:
-        return self.raw("calendar")
+        return self.raw("calendar", ordered=False)
 
     @cached_property
     def raw_reviews(self) -> DataFrame:

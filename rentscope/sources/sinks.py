@@ -86,7 +86,13 @@ def export_csv(df: DataFrame, path: str) -> T.StructType:
     return frame.schema
 
 
+# On read, an unquoted empty field is NULL and a quoted one ("") the empty string: the reader
+# gives unquoted empty fields this marker, which then reads as NULL.
+READ_NULL_MARKER = "\u0000"
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export written by export_csv back with its types."""
-    return (spark.read.schema(schema).options(**{**CSV_OPTIONS, "emptyValue": ""})
+    return (spark.read.schema(schema)
+            .options(**{**CSV_OPTIONS, "emptyValue": "", "nullValue": READ_NULL_MARKER})
             .option("multiLine", "true").option("enforceSchema", "false").csv(path))

@@ -39,9 +39,17 @@ def bind_by_name(df: DataFrame, table: str, keep: tuple = ()) -> DataFrame:
     return df.select(*out, *extra, *[F.col(c) for c in keep if c in present])
 
 
-def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one raw table of a delivery, bound by name, with ``_delivery``."""
+def read_raw(spark: SparkSession, data_dir: str, table: str, ordered: bool = True) -> DataFrame:
+    """Read one raw table of a delivery, bound by name.
+
+    With ``ordered`` the rows carry ``_delivery``. Tables whose jobs never
+    depend on delivery order are read without it: once the scan's hidden
+    position column is referenced, Spark produces it even where it is
+    later pruned.
+    """
     df = spark.read.parquet(table_path(data_dir, table))
+    if not ordered:
+        return bind_by_name(df, table)
     df = df.withColumn(DELIVERY, F.struct(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.row_index").alias("pos")))
