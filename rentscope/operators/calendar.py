@@ -3,12 +3,14 @@
 The calendar is the largest table and one multi-unit listing supplies a
 large share of its rows. Every report here first aggregates the calendar to
 (listing, period) grain with a map-side combined aggregate; only that much
-smaller result is joined to listings or to the holiday list.
+smaller result is joined to listings or to the holiday list. Figures over
+all periods (the all-month mean, the weekday baseline) are window totals
+over the few grouped rows, so the calendar is read once per report.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentscope.functions import first_of_month, is_weekend, parse_date
@@ -73,7 +75,8 @@ def seasonality(clean_calendar: DataFrame, enriched: DataFrame) -> DataFrame:
     g = j.groupBy("month").agg(
         F.sum("rows").alias("listing_nights"), F.sum("occupied").alias("_occ"),
         F.sum(F.col("_price") * F.col("occupied")).alias("_rev"))
-    overall = g.agg((F.sum("_rev") / F.sum("listing_nights")).alias("m")).scalar()
+    every_month = Window.partitionBy()
+    overall = F.sum("_rev").over(every_month) / F.sum("listing_nights").over(every_month)
     rpn = F.col("_rev") / F.col("listing_nights")
     return g.select(
         F.col("month").cast("int"), "listing_nights",
@@ -107,9 +110,9 @@ def holiday_uplift(clean_calendar: DataFrame, holidays: DataFrame) -> DataFrame:
         F.sum("price_sum").alias("_ps"), F.sum("price_n").alias("_pn"))
     g = g.select("day_type", "rows", _rate(F.col("_occ"), F.col("rows")).alias("occupancy_rate"),
                  F.when(F.col("_pn") > 0, F.col("_ps") / F.col("_pn")).alias("avg_price"))
-    weekday = g.where(F.col("day_type") == "weekday")
-    wk_occ = weekday.select("occupancy_rate").scalar()
-    wk_price = weekday.select("avg_price").scalar()
+    all_types = Window.partitionBy()
+    wk_occ = F.max(F.when(F.col("day_type") == "weekday", F.col("occupancy_rate"))).over(all_types)
+    wk_price = F.max(F.when(F.col("day_type") == "weekday", F.col("avg_price"))).over(all_types)
     return g.select("day_type", "rows", "occupancy_rate", "avg_price",
                     (F.col("occupancy_rate") - wk_occ).alias("occupancy_uplift_pts"),
                     F.when(wk_price != 0, 100 * (F.col("avg_price") / wk_price - 1)).alias("price_uplift_pct"))

@@ -132,19 +132,28 @@ def projected_roi(monthly: Column, price: Column) -> Column:
 
 
 def neighbourhood_vs_market(fact: DataFrame, dim_neighbourhood: DataFrame) -> DataFrame:
-    """Neighbourhood mean revenue and ROI against the market means, in percent."""
+    """Neighbourhood mean revenue and ROI against the market means, in percent.
+
+    One aggregate per neighbourhood id (the NULL id included) carries sums
+    and counts; the market means are window totals over those few rows, so
+    the fact is read once.
+    """
     roi = projected_roi(F.col("estimated_monthly_revenue"), F.col("price"))
-    market = fact.agg(F.avg("estimated_monthly_revenue").alias("m_rev"), F.avg(roi).alias("m_roi"))
-    m_rev = market.select("m_rev").scalar()
-    m_roi = market.select("m_roi").scalar()
-    j = fact.join(dim_neighbourhood.select("neighbourhood_id", "neighbourhood_name"), "neighbourhood_id")
-    g = j.groupBy("neighbourhood_name").agg(
+    g = fact.groupBy("neighbourhood_id").agg(
         F.count(F.lit(1)).alias("listings"),
-        F.avg("estimated_monthly_revenue").alias("avg_monthly_revenue"),
-        F.avg(roi).alias("avg_roi"))
-    return g.select("neighbourhood_name", "listings", "avg_monthly_revenue",
-                    _pct_over(F.col("avg_monthly_revenue"), m_rev).alias("revenue_vs_market_pct"),
-                    "avg_roi", _pct_over(F.col("avg_roi"), m_roi).alias("roi_vs_market_pct"))
+        F.sum("estimated_monthly_revenue").alias("_rs"), F.count("estimated_monthly_revenue").alias("_rn"),
+        F.sum(roi).alias("_os"), F.count(roi).alias("_on"))
+    market = Window.partitionBy()
+    m_rev = F.sum("_rs").over(market) / F.sum("_rn").over(market)
+    m_roi = F.sum("_os").over(market) / F.sum("_on").over(market)
+    avg_rev = F.col("_rs") / F.col("_rn")
+    avg_roi = F.when(F.col("_on") > 0, F.col("_os") / F.col("_on"))
+    with_market = g.select("neighbourhood_id", "listings", avg_rev.alias("avg_monthly_revenue"),
+                           avg_roi.alias("avg_roi"), m_rev.alias("_m_rev"), m_roi.alias("_m_roi"))
+    j = with_market.join(dim_neighbourhood.select("neighbourhood_id", "neighbourhood_name"), "neighbourhood_id")
+    return j.select("neighbourhood_name", "listings", "avg_monthly_revenue",
+                    _pct_over(F.col("avg_monthly_revenue"), F.col("_m_rev")).alias("revenue_vs_market_pct"),
+                    "avg_roi", _pct_over(F.col("avg_roi"), F.col("_m_roi")).alias("roi_vs_market_pct"))
 
 
 def host_portfolio(enriched: DataFrame) -> DataFrame:
