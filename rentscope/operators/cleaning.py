@@ -3,6 +3,9 @@
 Deduplication keeps the first delivered row per key with a ``min_by``
 aggregate ordered by ``_delivery``. Unlike a window, the aggregate combines
 map-side, so a key repeated millions of times never lands whole in one task.
+Which row survives depends only on the key and the delivery order, so a job
+that needs a few columns deduplicates a projection of the raw table and
+shuffles only those columns.
 """
 
 from __future__ import annotations
@@ -80,7 +83,8 @@ def clean_listings(raw: DataFrame, quantile: float = R.PRICE_CAP_QUANTILE) -> Da
     stay. The cap is a one-value scalar subquery, not a join.
     """
     priced = dedup_listings(raw)
-    cap = price_cap_stats(priced, quantile).select("price_cap").scalar()
+    cap = price_cap_stats(dedup_listings(raw.select("id", "price", DELIVERY)), quantile) \
+        .select("price_cap").scalar()
     kept = priced.where(F.col("price") <= cap)
     return fill_listing_defaults(kept).drop(DELIVERY)
 
@@ -113,17 +117,19 @@ def clean_reviews(raw: DataFrame) -> DataFrame:
     absent are skipped.
     """
     df = first_in_file_order(raw, "id") if "id" in raw.columns else raw
-    df = df.withColumn("date", parse_date("date"))
+    if "date" in df.columns:
+        df = df.withColumn("date", parse_date("date"))
     if "reviewer_name" in df.columns:
         df = df.withColumn("reviewer_name", F.coalesce("reviewer_name", F.lit(R.ANONYMOUS_REVIEWER)))
     if "comments" in df.columns:
         df = df.withColumn("comments", F.coalesce("comments", F.lit(R.MISSING_COMMENT)))
         df = df.withColumn("review_length", F.length("comments").cast("int"))
-    df = df.withColumns({
-        "review_year": F.year("date").cast("int"),
-        "review_month": F.month("date").cast("int"),
-        "review_quarter": F.quarter("date").cast("int"),
-    })
+    if "date" in df.columns:
+        df = df.withColumns({
+            "review_year": F.year("date").cast("int"),
+            "review_month": F.month("date").cast("int"),
+            "review_quarter": F.quarter("date").cast("int"),
+        })
     df = df.drop(DELIVERY)
     if "reviewer_id" in df.columns:
         counts = (df.where(F.col("reviewer_id").isNotNull())

@@ -17,11 +17,12 @@ def approx_neighbourhood_price_quantiles(spark: SparkSession, data_dir: str) ->
 
 
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_distinct_reviewers(Delivery(spark, data_dir).reviews)
+    return approx.approx_distinct_reviewers(
+        Delivery(spark, data_dir).reviews_of("listing_id", "reviewer_id"))
 
 
 def reviewer_listing_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.listing_components(Delivery(spark, data_dir).reviews)
+    return graph.listing_components(Delivery(spark, data_dir).reviews_of("listing_id", "reviewer_id"))
 
 
 def geo_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

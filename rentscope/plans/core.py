@@ -59,12 +59,13 @@ def investment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review count and mean rating per listing from deduplicated reviews."""
-    return metrics.listing_review_stats(Delivery(spark, data_dir).reviews)
+    return metrics.listing_review_stats(
+        Delivery(spark, data_dir).reviews_of("listing_id", "review_scores_rating"))
 
 
 def review_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global review date range and the months-active divisor."""
-    return metrics.review_span(Delivery(spark, data_dir).reviews)
+    return metrics.review_span(Delivery(spark, data_dir).reviews_of("date"))
 
 
 def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:

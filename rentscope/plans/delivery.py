@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.operators import cleaning, metrics, warehouse
-from rentscope.sources.tables import read_raw, read_reference
+from rentscope.sources.tables import DELIVERY, read_raw, read_reference
 
 
 def conf_timestamp(spark: SparkSession, key: str) -> Column:
@@ -54,6 +54,12 @@ class Delivery:
     def reviews(self) -> DataFrame:
         return cleaning.clean_reviews(self.raw_reviews)
 
+    def reviews_of(self, *columns: str) -> DataFrame:
+        """Cleaned reviews restricted to ``columns`` (plus id), deduplicated on that projection."""
+        raw = self.raw_reviews
+        keep = [c for c in raw.columns if c in {"id", DELIVERY, *columns}]
+        return cleaning.clean_reviews(raw.select(*keep))
+
     @cached_property
     def occupancy(self) -> DataFrame:
         return metrics.listing_occupancy(self.raw_calendar)
@@ -64,7 +70,8 @@ class Delivery:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return metrics.attach_review_metrics(self.scored, self.reviews)
+        reviews = self.reviews_of("listing_id", "date", "review_scores_rating")
+        return metrics.attach_review_metrics(self.scored, reviews)
 
     @cached_property
     def dim_neighbourhood(self) -> DataFrame:

@@ -80,7 +80,7 @@ def score_factor_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_review_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     d = Delivery(spark, data_dir)
-    return reports.listing_review_recency(d.enriched, d.reviews)
+    return reports.listing_review_recency(d.enriched, d.reviews_of("listing_id", "date"))
 
 
 def review_count_consistency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,7 +93,8 @@ def review_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_reviewers(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The k most active reviewers (ties by reviewer id)."""
     from pyspark.sql import Window
-    r = Delivery(spark, data_dir).reviews.where(F.col("reviewer_id").isNotNull())
+    r = Delivery(spark, data_dir).reviews_of("listing_id", "reviewer_id", "date") \
+        .where(F.col("reviewer_id").isNotNull())
     g = r.groupBy("reviewer_id").agg(
         F.count(F.lit(1)).alias("reviews"), F.count_distinct("listing_id").alias("listings"),
         F.min("date").alias("first_date"), F.max("date").alias("last_date"))
