@@ -71,11 +71,16 @@ def review_ingest_stream(spark: SparkSession, source_dir: str, out: str,
                          glob: str | None = None) -> dict[str, str]:
     """Exactly-once review staging that drops ids already seen anywhere earlier in the stream.
 
-    Per micro-batch: keep the first row per id in file order, drop ids staged
-    by earlier batches (anti join against the staging table), and write the
+    Per micro-batch: keep the first row per id in file order (a map-side
+    combined ``min_by``), drop ids staged by earlier batches (an anti join
+    that reads only the ``id`` column of the staging table), and write the
     survivors into the batch's own ``epoch=N`` folder, replacing it. A
     replayed batch rewrites the same folder with the same rows. Monthly
     review counts of the survivors are written the same way as deltas.
+
+    Everything runs in the JVM. The anti join reads the staged ids once per
+    micro-batch, so triggers should be spaced (hourly or daily deliveries),
+    not per second.
     """
     staging = f"{out}/staging"
     deltas = f"{out}/monthly_deltas"
