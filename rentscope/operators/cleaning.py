@@ -1,11 +1,9 @@
 """Cleaning of the three raw deliveries.
 
-Deduplication keeps the first delivered row per key with a ``min_by``
-aggregate ordered by ``_delivery``. Unlike a window, the aggregate combines
-map-side, so a key repeated millions of times never lands whole in one task.
-Which row survives depends only on the key and the delivery order, so a job
-that needs a few columns deduplicates a projection of the raw table and
-shuffles only those columns.
+Deduplication keeps the first delivered row per key: the smallest
+``_delivery`` per key (a ``min`` aggregate that combines map-side), then a
+semi join of the rows on (key, position). Unlike a window, no key is ever
+gathered in one task, and only the columns a query needs are shuffled.
 """
 
 from __future__ import annotations
@@ -21,11 +19,18 @@ LISTING_FILLS = {"review_scores_rating": 0.0, "bedrooms": 0.0, "bathrooms": 0.0}
 
 
 def first_in_file_order(df: DataFrame, key: str, order: str = DELIVERY) -> DataFrame:
-    """One row per ``key``: the row that comes first in ``order``. NULL keys form one group."""
-    others = [c for c in df.columns if c != key]
-    picked = df.groupBy(key).agg(F.min_by(F.struct(*others), F.col(order)).alias("_first"))
-    return picked.select(*[F.col(key) if c == key else F.col(f"_first.`{c}`").alias(c)
-                           for c in df.columns])
+    """One row per ``key``: the row that comes first in ``order``. NULL keys form one group.
+
+    The first position per key is a small map-side combined ``min``; the
+    rows are then kept by a semi join on (key, position). The semi join
+    lets Catalyst prune every column a query does not use down to the scan,
+    and because positions are unique, a key with very many rows spreads
+    over many join partitions instead of one.
+    """
+    firsts = (df.groupBy(F.col(key).alias("_k"))
+              .agg(F.min(order).alias("_first")))
+    matched = (F.col(key).eqNullSafe(F.col("_k"))) & (F.col(order) == F.col("_first"))
+    return df.join(firsts, matched, "left_semi")
 
 
 def last_in_file_order(df: DataFrame, keys: list[str], order: str = DELIVERY) -> DataFrame:
