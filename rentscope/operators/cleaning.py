@@ -33,14 +33,6 @@ def first_in_file_order(df: DataFrame, key: str, order: str = DELIVERY) -> DataF
     return df.join(firsts, matched, "left_semi")
 
 
-def last_in_file_order(df: DataFrame, keys: list[str], order: str = DELIVERY) -> DataFrame:
-    """One row per ``keys``: the row that comes last in ``order``."""
-    others = [c for c in df.columns if c not in keys]
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(order)).alias("_last"))
-    return picked.select(*[F.col(c) if c in keys else F.col(f"_last.`{c}`").alias(c)
-                           for c in df.columns])
-
-
 def dedup_listings(raw: DataFrame) -> DataFrame:
     """First delivered row per listing id, with the price parsed to a double."""
     return first_in_file_order(raw, "id").withColumn("price", parse_money("price"))

@@ -28,3 +28,12 @@ def test_top_k_per_group_limits_before_the_shuffle(spark, data_root):
     df = market.top_investments_by_neighbourhood(spark, f"{data_root}/sf0.001")
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in text
+
+
+def test_listing_reports_read_only_the_columns_they_use(spark, data_root):
+    df = calendar.neighbourhood_monthly_occupancy(spark, f"{data_root}/sf0.001")
+    df.write.format("noop").mode("overwrite").save()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    schemas = [s for s in text.split("ReadSchema: ")[1:]]
+    assert not any("description" in s for s in schemas)
+    assert any(s.startswith("struct<listing_id:bigint,date:string,available:string,price:string>") for s in schemas)
