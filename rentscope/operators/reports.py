@@ -13,7 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentscope import rules as R
-from rentscope.functions import half_even, price_segment
+from rentscope.functions import (
+    availability_points, half_even, occupancy_points, parse_date, price_points, price_segment,
+    rating_points,
+)
 
 GRADE_ORDER = [(gid, name) for gid, name, _, _, _ in R.INVESTMENT_GRADES]
 
@@ -250,8 +253,6 @@ def amenity_revenue(enriched: DataFrame) -> DataFrame:
 
 def score_factor_breakdown(scored: DataFrame, rules: R.ScoreRules = R.DEFAULT_RULES) -> DataFrame:
     """Listings and mean total score per (factor, points band) of the investment score."""
-    from rentscope.functions import (
-        availability_points, occupancy_points, price_points, rating_points)
     pts = scored.select(
         "investment_score",
         price_points("price", rules).alias("p"), occupancy_points("occupancy_rate", rules).alias("o"),
@@ -274,7 +275,6 @@ def review_count_consistency(enriched: DataFrame) -> DataFrame:
 
 def listing_review_recency(enriched: DataFrame, clean_reviews: DataFrame) -> DataFrame:
     """First and last review per listing and days from the last review to the scrape."""
-    from rentscope.functions import parse_date
     span = (clean_reviews.where(F.col("date").isNotNull())
             .groupBy(F.col("listing_id").alias("_rid"))
             .agg(F.min("date").alias("first_review_date"), F.max("date").alias("last_review_date")))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentscope.functions import grade_id
 from rentscope.operators import cleaning, metrics, quality, reports
 from rentscope.plans import etl
 from rentscope.plans.delivery import Delivery, conf_timestamp
 from rentscope.session import dataset_root
-from rentscope.sources.sinks import write_parquet
+from rentscope.sources.sinks import export_csv, read_csv_export, write_parquet
 from rentscope.sources.tables import DELIVERY
 
 
@@ -51,7 +52,6 @@ def listing_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def investment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupancy, revenue, score, category and grade of every cleaned listing."""
-    from rentscope.functions import grade_id
     s = Delivery(spark, data_dir).scored
     return s.select("id", "price", "occupancy_rate", "estimated_monthly_revenue", "investment_score",
                     "investment_category", grade_id("investment_score").alias("grade_id"))
@@ -85,7 +85,6 @@ def rental_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_listings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the enriched listings as CSV and return the files read back."""
-    from rentscope.sources.sinks import export_csv, read_csv_export
     path = f"{dataset_root(spark, data_dir)}/export/listings_csv"
     schema = export_csv(Delivery(spark, data_dir).enriched, path)
     return read_csv_export(spark, path, schema)
