@@ -69,3 +69,14 @@ def test_batch_job_writes_every_output_and_reruns_cleanly(spark, data_root, fres
     assert summary["total_listings"] == len(first) and summary["avg_price"].startswith("R")
     assert spark.table("stg_calendar").count() == spark.read.parquet(f"{data}/calendar.parquet").count()
     assert rows(etl.read_export(spark, data)) == rows(to_csv_frame(spark.table("stg_listings")))
+
+
+def test_gzip_csv_delivery(spark, data_root, tmp_path):
+    raw = read_raw(spark, f"{data_root}/sf0.001", "reviews").drop("_delivery")
+    (raw.coalesce(1).write.option("compression", "gzip").options(header="true", quote='"', escape='"')
+     .csv(str(tmp_path / "reviews_csv")))
+    assert any(p.name.endswith(".csv.gz") for p in (tmp_path / "reviews_csv").iterdir())
+    back = read_csv_delivery(spark, str(tmp_path / "reviews_csv"), "reviews")
+    assert back.count() == raw.count()
+    first = back.orderBy("_delivery").drop("_delivery").first()
+    assert tuple(first) == tuple(raw.first())
