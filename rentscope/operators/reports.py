@@ -284,3 +284,39 @@ def listing_review_recency(enriched: DataFrame, clean_reviews: DataFrame) -> Dat
         "id", F.col("total_review_count").alias("reviews"), "first_review_date", "last_review_date",
         F.datediff(parse_date("last_scraped"), F.col("last_review_date")).cast("int")
         .alias("days_since_last_review"))
+
+
+def stay_band(minimum_nights: Column) -> Column:
+    """Minimum-stay band of a listing; NULL is 'unknown'."""
+    m = minimum_nights
+    return (F.when(m.isNull(), "unknown").when(m <= 1, "1 night").when(m <= 3, "2-3 nights")
+            .when(m <= 6, "4-6 nights").when(m <= 29, "7-29 nights").otherwise("30+ nights"))
+
+
+def minimum_stay_performance(enriched: DataFrame) -> DataFrame:
+    """Occupancy, revenue, score and high-potential count per minimum-stay band."""
+    return enriched.groupBy(stay_band(F.col("minimum_nights")).alias("stay_band")).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.avg("occupancy_rate").alias("avg_occupancy"),
+        F.avg("estimated_monthly_revenue").alias("avg_monthly_revenue"),
+        F.avg("investment_score").alias("avg_investment_score"),
+        F.count_if(F.col("investment_score") >= R.HIGH_POTENTIAL_SCORE).alias("high_potential"))
+
+
+def review_velocity(enriched: DataFrame, clean_reviews: DataFrame, days: int = 365) -> DataFrame:
+    """Reviews of each listing in the ``days`` up to its scrape date, and their share of all.
+
+    Reviews are first counted per (listing, date), so a listing with very
+    many reviews meets the listings table as one row per review day.
+    """
+    per_day = (clean_reviews.where(F.col("date").isNotNull())
+               .groupBy(F.col("listing_id").alias("_rid"), F.col("date").alias("_d"))
+               .agg(F.count(F.lit(1)).alias("_n")))
+    scraped = enriched.select("id", "total_review_count", parse_date("last_scraped").alias("_scrape"))
+    j = scraped.join(per_day, F.col("id") == F.col("_rid"), "left")
+    recent = (F.col("_d") > F.date_sub("_scrape", days)) & (F.col("_d") <= F.col("_scrape"))
+    g = j.groupBy("id", "total_review_count").agg(
+        F.coalesce(F.sum(F.when(recent, F.col("_n"))), F.lit(0)).cast("bigint").alias("recent_reviews"))
+    return g.select("id", F.col("total_review_count").alias("reviews"), "recent_reviews",
+                    _div(F.col("recent_reviews").cast("double"), F.col("total_review_count"))
+                    .alias("recent_share"))

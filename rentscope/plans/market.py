@@ -85,3 +85,12 @@ def listing_review_recency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_count_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.review_count_consistency(Delivery(spark, data_dir).enriched)
+
+
+def minimum_stay_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.minimum_stay_performance(Delivery(spark, data_dir).enriched)
+
+
+def review_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = Delivery(spark, data_dir)
+    return reports.review_velocity(d.enriched, d.reviews_of("listing_id", "date"))
