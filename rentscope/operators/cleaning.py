@@ -45,7 +45,9 @@ def price_cap_stats(priced: DataFrame, quantile: float = R.PRICE_CAP_QUANTILE) -
     cap = v[floor h] + (h - floor h)(v[floor h + 1] - v[floor h]).
     Prices are first counted per distinct value (map-side combined), so the
     ordered running count only sees one row per distinct price, never one
-    row per listing.
+    row per listing. That running count is one ordered pass in one task:
+    its size is the number of distinct prices, which money amounts keep
+    small; ``approx_price_cap`` is the sketch-based alternative.
     """
     counts = (priced.where(F.col("price").isNotNull())
               .groupBy("price").agg(F.count(F.lit(1)).alias("n")))
