@@ -38,23 +38,40 @@ def dedup_listings(raw: DataFrame) -> DataFrame:
     return first_in_file_order(raw, "id").withColumn("price", parse_money("price"))
 
 
+# Price ranges of the exact cap's running count: floor(asinh(price) * this). asinh is monotone,
+# defined for zero and negative prices and near log(2 * price) for money, so a range spans a
+# factor of about 1.28 in price; over the whole double range there are under 6,000 ranges.
+CAP_BUCKETS_PER_UNIT = 4
+
+
 def price_cap_stats(priced: DataFrame, quantile: float = R.PRICE_CAP_QUANTILE) -> DataFrame:
     """One row: ``priced_rows`` and the exact ``price_cap`` quantile of non-NULL prices.
 
     Linear interpolation on sorted prices v0..v(n-1): h = q(n-1),
     cap = v[floor h] + (h - floor h)(v[floor h + 1] - v[floor h]).
-    Prices are first counted per distinct value (map-side combined), so the
-    ordered running count only sees one row per distinct price, never one
-    row per listing. That running count is one ordered pass in one task:
-    its size is the number of distinct prices, which money amounts keep
-    small; ``approx_price_cap`` is the sketch-based alternative.
+
+    Prices are counted per distinct value (map-side combined), then split
+    into ordered ranges of asinh(price); each range computes its running
+    count in its own task, offset by the counts of the ranges before it (a
+    table of at most a few thousand rows, broadcast). The result is exact;
+    the ranges only spread the work.
     """
     counts = (priced.where(F.col("price").isNotNull())
               .groupBy("price").agg(F.count(F.lit(1)).alias("n")))
-    upto = counts.select(
-        "price",
-        F.sum("n").over(Window.orderBy("price").rowsBetween(Window.unboundedPreceding, 0)).alias("upto"),
-        F.sum("n").over(Window.partitionBy()).alias("total"))
+    # Ranges come from |price| (where each step of asinh is monotone) and are mirrored below
+    # zero for negative prices, so a larger price never falls into an earlier range.
+    magnitude = F.floor(F.asinh(F.abs(F.col("price"))) * CAP_BUCKETS_PER_UNIT)
+    bucket = F.when(F.col("price") < 0, -magnitude - 1).otherwise(magnitude)
+    counted = counts.withColumn("bucket", bucket)
+    per_bucket = counted.groupBy("bucket").agg(F.sum("n").alias("bn"))
+    offsets = per_bucket.select(
+        "bucket",
+        F.coalesce(F.sum("bn").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("before"),
+        F.sum("bn").over(Window.partitionBy()).alias("total"))
+    in_bucket = Window.partitionBy("bucket").orderBy("price").rowsBetween(Window.unboundedPreceding, 0)
+    upto = (counted.join(F.broadcast(offsets), "bucket")
+            .select("price", "total", (F.col("before") + F.sum("n").over(in_bucket)).alias("upto")))
     h = F.lit(quantile) * (F.col("total") - 1)
     k = F.floor(h)
     picked = upto.agg(

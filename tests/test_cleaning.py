@@ -53,6 +53,20 @@ def test_price_cap_matches_linear_interpolation(spark):
     assert got["price_cap"] == expected
 
 
+def test_price_cap_exact_with_negative_zero_and_extreme_prices(spark):
+    rng = np.random.default_rng(11)
+    values = list(np.round(rng.lognormal(7, 1.5, 2000), 2)) + [-5.0, -0.01, -1e6, 0.0, 0.0, 1e12, 3.5e9]
+    values += list(-np.round(rng.lognormal(3, 2, 300), 2))
+    df = spark.createDataFrame([(float(v),) for v in values], "price double")
+    for q in (0.99, 0.5, 0.01, 1.0, 0.0):
+        got = cleaning.price_cap_stats(df, q).first()["price_cap"]
+        ordered = np.sort(np.array(values))
+        h = q * (len(ordered) - 1)
+        lo = int(np.floor(h))
+        want = ordered[lo] if h == lo else ordered[lo] + (h - lo) * (ordered[lo + 1] - ordered[lo])
+        assert got == want, (q, got, want)
+
+
 def test_price_cap_of_one_price_and_of_none(spark):
     one = spark.createDataFrame([(7.0,), (None,)], "price double")
     assert cleaning.price_cap_stats(one).first()["price_cap"] == 7.0
