@@ -13,8 +13,13 @@ from rentscope.sources.sinks import read_if_exists, write_parquet
 from rentscope.sources.tables import DELIVERY
 
 
+# Files read per micro-batch. Each batch rewrites the complete results (occupancy) or probes the
+# staged ids (review ingest), so fewer, larger batches are cheaper; results do not depend on it.
+FILES_PER_TRIGGER = 64
+
+
 def table_stream(spark: SparkSession, source_dir: str, table: str, glob: str | None = None,
-                 max_files_per_trigger: int = 1) -> DataFrame:
+                 max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """New Parquet files of a raw table in ``source_dir`` as a stream, with ``_delivery``."""
     stream = (spark.readStream.schema(schemas.struct_type(table))
               .option("pathGlobFilter", glob or f"{table}.parquet")
@@ -41,9 +46,10 @@ def _complete_to_table(agg: DataFrame, out: str) -> str:
 
 
 def listing_occupancy_stream(spark: SparkSession, source_dir: str, out: str,
-                             glob: str | None = None) -> DataFrame:
+                             glob: str | None = None,
+                             files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Per-listing occupancy kept current while calendar files arrive."""
-    cal = table_stream(spark, source_dir, "calendar", glob)
+    cal = table_stream(spark, source_dir, "calendar", glob, files_per_trigger)
     agg = (cal.where(F.col("listing_id").isNotNull()).groupBy("listing_id")
            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(occupied()).alias("occupied")))
     results = _complete_to_table(agg, out)
@@ -53,9 +59,11 @@ def listing_occupancy_stream(spark: SparkSession, source_dir: str, out: str,
 
 
 def daily_occupancy_stream(spark: SparkSession, source_dir: str, out: str,
-                           glob: str | None = None) -> DataFrame:
+                           glob: str | None = None,
+                           files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Market occupancy per valid calendar day kept current while calendar files arrive."""
-    cal = table_stream(spark, source_dir, "calendar", glob).withColumn("day", parse_date("date"))
+    cal = (table_stream(spark, source_dir, "calendar", glob, files_per_trigger)
+           .withColumn("day", parse_date("date")))
     agg = (cal.where(F.col("day").isNotNull()).groupBy("day")
            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(occupied()).alias("occupied_rows")))
     results = _complete_to_table(agg, out)
@@ -68,7 +76,8 @@ REVIEW_RAW_COLUMNS = [c for c, _ in schemas.REVIEWS_COLUMNS]
 
 
 def review_ingest_stream(spark: SparkSession, source_dir: str, out: str,
-                         glob: str | None = None) -> dict[str, str]:
+                         glob: str | None = None,
+                         files_per_trigger: int = FILES_PER_TRIGGER) -> dict[str, str]:
     """Exactly-once review staging that drops ids already seen anywhere earlier in the stream.
 
     Per micro-batch: keep the first row per id in file order (a map-side
@@ -99,7 +108,7 @@ def review_ingest_stream(spark: SparkSession, source_dir: str, out: str,
                         F.count("review_scores_rating").alias("rated")))
         write_parquet(monthly, f"{deltas}/epoch={epoch_id}")
 
-    reviews = table_stream(spark, source_dir, "reviews", glob)
+    reviews = table_stream(spark, source_dir, "reviews", glob, files_per_trigger)
     _run(reviews.writeStream.foreachBatch(write), f"{out}/checkpoint")
     return {"staging": staging, "monthly_deltas": deltas}
 

@@ -27,12 +27,17 @@ def as_set(df):
 def test_review_dedup_stream_keeps_first_row_across_batches(spark, data_root, tmp_path):
     data = f"{data_root}/odd"
     src = split_into_files(spark, data, "reviews", str(tmp_path / "src"), 4)
-    paths = jobs.review_ingest_stream(spark, src + "/*", str(tmp_path / "out"), glob="*.parquet")
+    paths = jobs.review_ingest_stream(spark, src + "/*", str(tmp_path / "out"), glob="*.parquet",
+                                      files_per_trigger=1)
     staged = jobs.staged_reviews(spark, paths)
     expected = cleaning.first_in_file_order(read_raw(spark, data, "reviews"), "id").drop("_delivery")
     assert as_set(staged) == as_set(expected.select(*staged.columns))
-    again = jobs.review_ingest_stream(spark, src + "/*", str(tmp_path / "out"), glob="*.parquet")
+    again = jobs.review_ingest_stream(spark, src + "/*", str(tmp_path / "out"), glob="*.parquet",
+                                      files_per_trigger=1)
     assert jobs.staged_reviews(spark, again).count() == staged.count()
+    paired = jobs.review_ingest_stream(spark, src + "/*", str(tmp_path / "paired"), glob="*.parquet",
+                                       files_per_trigger=2)
+    assert as_set(jobs.staged_reviews(spark, paired)) == as_set(staged)
     counts = as_set(jobs.review_monthly_counts(spark, paths))
     sql = (oracle.SQL_DIR / "stream_review_monthly_counts.sql").read_text()
     _, rows = oracle.duckdb_rows(sql, data)
@@ -42,12 +47,15 @@ def test_review_dedup_stream_keeps_first_row_across_batches(spark, data_root, tm
 def test_occupancy_streams_equal_batch_for_any_batching(spark, data_root, tmp_path):
     data = f"{data_root}/odd"
     src = split_into_files(spark, data, "calendar", str(tmp_path / "src"), 3)
-    occ = jobs.listing_occupancy_stream(spark, src + "/*", str(tmp_path / "occ"), glob="*.parquet")
+    occ = jobs.listing_occupancy_stream(spark, src + "/*", str(tmp_path / "occ"), glob="*.parquet",
+                                        files_per_trigger=1)
     batch = metrics.listing_occupancy(read_raw(spark, data, "calendar"), with_rows=True)
     assert as_set(occ) == as_set(batch.select(*occ.columns))
-    rerun = jobs.listing_occupancy_stream(spark, src + "/*", str(tmp_path / "occ"), glob="*.parquet")
+    rerun = jobs.listing_occupancy_stream(spark, src + "/*", str(tmp_path / "occ"), glob="*.parquet",
+                                          files_per_trigger=1)
     assert as_set(rerun) == as_set(occ)
-    daily = jobs.daily_occupancy_stream(spark, src + "/*", str(tmp_path / "daily"), glob="*.parquet")
+    daily = jobs.daily_occupancy_stream(spark, src + "/*", str(tmp_path / "daily"), glob="*.parquet",
+                                        files_per_trigger=1)
     sql = (oracle.SQL_DIR / "stream_daily_occupancy.sql").read_text()
     cols, rows = oracle.duckdb_rows(sql, data)
     assert not oracle.compare(daily.columns, [tuple(r) for r in daily.collect()], cols, rows)
