@@ -22,8 +22,3 @@ def half_even(col: Column, places: int = 0) -> Column:
 def view_round(col: Column, places: int) -> Column:
     """Round a mean to 8 places, then half away from zero to ``places``, as double."""
     return F.round(col.cast("decimal(28,8)"), places).cast("double")
-
-
-def view_round_text(col: Column, places: int) -> Column:
-    """view_round as plain decimal text ('2385', '54.0')."""
-    return F.round(col.cast("decimal(28,8)"), places).cast(f"decimal(28,{places})").cast("string")

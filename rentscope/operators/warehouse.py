@@ -8,7 +8,6 @@ a dimension, never listing rows.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -151,10 +150,6 @@ def dim_date(clean_calendar: DataFrame, holidays: DataFrame) -> DataFrame:
         F.col("_hday").isNotNull().alias("is_holiday"))
 
 
-def _rule(table: str, rule: str, violations: Column) -> list[Column]:
-    return [F.lit(table), F.lit(rule), violations.cast("bigint")]
-
-
 def constraint_check(dim_n: DataFrame, dim_p: DataFrame, dim_g: DataFrame,
                      fact: DataFrame) -> DataFrame:
     """Violations of the declared warehouse constraints per (table_name, rule).
@@ -212,8 +207,3 @@ def warehouse_row_counts(fact: DataFrame, dim_n: DataFrame, dim_p: DataFrame,
     return fact.agg(F.count(F.lit(1)).alias("fact_rows")).select(
         "fact_rows", n(dim_n).alias("dim_neighborhoods"),
         n(dim_p).alias("dim_property_types"), n(dim_g).alias("dim_grades"))
-
-
-def default_load_time() -> dt.datetime:
-    """Wall-clock load time, truncated to the second."""
-    return dt.datetime.now().replace(microsecond=0)
