@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentscope.functions import parse_date
+from rentscope.functions import parse_date, parse_money
 from rentscope.sources.tables import DELIVERY
 
 UPSERT_ORDER = "_upsert_order"
@@ -55,3 +55,30 @@ def listing_history(versions: DataFrame) -> DataFrame:
         "id", "valid_from", valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"),
         "price", "availability_365", "review_scores_rating",
         F.when(~first, ~F.col("price").eqNullSafe(prev_price)).alias("price_changed"))
+
+
+def neighbourhood_price_changes(raw_listings: DataFrame) -> DataFrame:
+    """Per neighbourhood: listings seen in several scrapes and how their prices moved.
+
+    Each listing's first and latest scrape version (last row in file order
+    per scrape) are compared: ``changed`` counts listings whose parsed price
+    differs (NULL-safe), ``avg_change_pct`` is the mean of
+    100 * (latest / first - 1) over listings with both prices and a non-zero
+    first price. The neighbourhood is the latest version's exact text.
+    """
+    keys = ["id", "last_scraped"]
+    cols = ["price", "neighbourhood_cleansed"]
+    versions = raw_listings.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(DELIVERY)).alias("_v")).select(
+        "id", parse_date("last_scraped").alias("_scrape"),
+        parse_money(F.col("_v.price")).alias("_price"), F.col("_v.neighbourhood_cleansed").alias("_hood"))
+    per_id = versions.groupBy("id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min_by("_price", "_scrape").alias("_first"),
+        F.max_by("_price", "_scrape").alias("_last"),
+        F.max_by("_hood", "_scrape").alias("neighbourhood_cleansed"))
+    moved = per_id.where((F.col("_n") > 1) & F.col("neighbourhood_cleansed").isNotNull())
+    change = F.when(F.col("_first") != 0, 100 * (F.col("_last") / F.col("_first") - 1))
+    return moved.groupBy("neighbourhood_cleansed").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_if(~F.col("_first").eqNullSafe(F.col("_last"))).alias("changed"),
+        F.avg(change).alias("avg_change_pct"))

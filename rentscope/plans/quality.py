@@ -101,3 +101,8 @@ def top_reviewers(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame
     top = g.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "reviewer_id", "reviews", "listings", "first_date", "last_date")
+
+
+def neighbourhood_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings seen in several scrapes per neighbourhood and how their prices moved."""
+    return history.neighbourhood_price_changes(Delivery(spark, data_dir).raw_listings)
