@@ -15,7 +15,8 @@ from rentscope.sources.sinks import read_if_exists, register_table, write_parque
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     d = Delivery(spark, data_dir)
-    return quality.orphan_rows(d.raw_listings, d.raw_calendar, d.raw_reviews)
+    return quality.orphan_rows(d.raw("listings", ordered=False), d.raw_calendar,
+                               d.raw("reviews", ordered=False))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def calendar_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unparseable_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     d = Delivery(spark, data_dir)
-    return quality.unparseable_prices(d.raw_listings, d.raw_calendar)
+    return quality.unparseable_prices(d.raw("listings", ordered=False), d.raw_calendar)
 
 
 def upsert_listings(spark: SparkSession, raw_listings: DataFrame, path: str,
