@@ -11,6 +11,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import DataFrame
+
 from rentscope.plans import advanced, calendar, core, market, quality, star, streams
 from rentscope.session import build_session
 
@@ -22,8 +24,11 @@ def query_functions() -> dict:
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "data_dir"]:
+            sig = inspect.signature(fn)
+            takes_delivery = list(sig.parameters)[:2] == ["spark", "data_dir"]
+            returns_frame = sig.return_annotation in ("DataFrame", DataFrame)
+            if fn.__module__ == module.__name__ and not name.startswith("_") and takes_delivery \
+                    and returns_frame:
                 found[name] = fn
     return found
 
