@@ -1,12 +1,8 @@
-"""Connected components of the listing-reviewer graph.
-
-Min-label propagation on the bipartite edge list: every listing starts with
-its own id as label; each round a reviewer takes the smallest label of its
-listings and a listing the smallest label of its reviewers. Labels only
-decrease, and the loop stops when a round changes none. Each round is two
-grouped ``min`` aggregates (combined map-side, so a reviewer with very many
-listings does not load one task) and its labels are checkpointed to the
-shared checkpoint folder to keep the lineage short.
+"""Connected components of listings that share reviewers.
+
+Each reviewer's listings are linked to the smallest of them, which keeps the
+same components with one link per (listing, reviewer) pair, however prolific
+the reviewer.
 """
 
 from __future__ import annotations
@@ -14,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.session import ensure_checkpoint_dir
+from rentscope.operators.components import connected_components
+from rentscope.session import written
 
 
 def bipartite_edges(clean_reviews: DataFrame) -> DataFrame:
@@ -23,28 +20,12 @@ def bipartite_edges(clean_reviews: DataFrame) -> DataFrame:
             .select("listing_id", "reviewer_id").distinct())
 
 
-def listing_components(clean_reviews: DataFrame, max_rounds: int = 200) -> DataFrame:
+def listing_components(clean_reviews: DataFrame) -> DataFrame:
     """component_id (smallest listing id of the component) and its size per listing."""
-    spark = clean_reviews.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = bipartite_edges(clean_reviews).checkpoint()
-    labels = (edges.select("listing_id").distinct()
-              .withColumn("label", F.col("listing_id")).checkpoint())
-    for _ in range(max_rounds):
-        reviewer = (edges.join(labels, "listing_id")
-                    .groupBy("reviewer_id").agg(F.min("label").alias("rlabel")))
-        proposed = (edges.join(reviewer, "reviewer_id")
-                    .groupBy("listing_id").agg(F.min("rlabel").alias("label")))
-        updated = (labels.join(proposed.withColumnRenamed("label", "_new"), "listing_id")
-                   .select("listing_id", F.least("label", "_new").alias("label"),
-                           (F.col("_new") < F.col("label")).alias("_changed"))
-                   .checkpoint())
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.select("listing_id", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy(F.col("label").alias("_c")).agg(F.count(F.lit(1)).alias("component_listings"))
-    return labels.join(sizes, F.col("label") == F.col("_c")).select(
-        "listing_id", F.col("label").alias("component_id"), "component_listings")
+    pairs = written(bipartite_edges(clean_reviews), "reviewer-listings")
+    first = written(pairs.groupBy("reviewer_id").agg(F.min("listing_id").alias("first_listing")),
+                    "reviewer-first")
+    labels = connected_components(pairs.join(first, "reviewer_id"), "listing_id", "first_listing")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_listings"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("listing_id"), F.col("component").alias("component_id"), "component_listings")

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings applied by build_session; chosen for large shuffles with skewed keys.
 DEFAULT_CONF = {
@@ -75,3 +76,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_dir(spark) + "/rentscope-lineage")
     return sc.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new folder path for one run's intermediate files, under the shared output root."""
+    return f"{output_root(spark)}/scratch/{name}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new scratch folder and read it back.
+
+    Cuts the lineage: later jobs read the files, which outlive lost executors, instead of
+    computing ``df`` again. The folder is left for the caller's clean-up of the scratch root.
+    """
+    path = scratch_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
