@@ -21,7 +21,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.llm.tokens import REMEMBERED_WORDS, texts_of
+from rentscope.llm.tokens import Remembered, texts_of
 from rentscope.llm.words import numbered
 from rentscope.session import written
 
@@ -30,20 +30,6 @@ BUCKETS = 1 << 16
 LINES = "row long, place int, line long, size int, k1 long, k2 long, prefix array<long>, words binary"
 
 
-class Remembered(dict):
-    """Values of words, computed once each; emptied when full."""
-
-    def __init__(self, value):
-        super().__init__()
-        self.value = value
-
-    def __missing__(self, word: bytes):
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        found = self[word] = self.value(word)
-        return found
-
-
 def word_rarity(docs: DataFrame) -> np.ndarray:
     """Rank of each 16-bit hash value by the number of words that have it, rarest first."""
     def counted(batches: Iterator) -> Iterator:

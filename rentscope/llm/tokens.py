@@ -1,50 +1,99 @@
 """Token ids of whole texts, computed in Arrow batches next to the data.
 
-For tokenizers that drop white space and never join across it: each word has
-the same ids wherever it stands, so a worker encodes a word once and looks it
-up from then on. The worker's table of words is emptied when full.
+For tokenizers that ignore case, drop white space and part letters from
+punctuation: a word then has the same ids wherever it stands, and so have its
+letters and the marks after it. A worker encodes each of these once, keeps them
+from task to task, and looks them up from then on. Its tables are emptied when
+full. For any other tokenizer each text is encoded as a whole.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
+from array import array
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
-# Words a worker remembers: about 100 MB.
-REMEMBERED_WORDS = 400_000
+# Words a worker remembers: about 80 MB.
+REMEMBERED_WORDS = 300_000
 
+LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
+PROBE = "Straße, ÉTÉ. a-b; Words:\n\twords... don't?! 12"
 
-def load_vocabulary(spark: SparkSession, tokenizer_file: str):
-    """The tokenizer's definition (a file of fixed size, a few MB) for use in tasks."""
+
+def load_vocabulary(spark: SparkSession, tokenizer_file: str) -> tuple:
+    """The tokenizer's definition (a file of fixed size, a few MB) and its digest, for use in tasks."""
     with open(tokenizer_file, encoding="utf-8") as file:
-        return spark.sparkContext.broadcast(file.read())
+        text = file.read()
+    return hashlib.sha1(text.encode()).hexdigest(), spark.sparkContext.broadcast(text)
+
+
+class Remembered(dict):
+    """Values computed once for each key; emptied when full."""
+
+    def __init__(self, value: Callable):
+        super().__init__()
+        self.value = value
+
+    def __missing__(self, key):
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        found = self[key] = self.value(key)
+        return found
+
+
+class WordEncoder:
+    """Texts to ids as little-endian unsigned 32-bit integers."""
+
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenize = self.tokenizer.model.tokenize
+        # How byte-level models spell the lower-case letters of LATIN_WORD.
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.letters = {code: spell(chr(code))[0][0] for code in range(0x250) if chr(code).islower()}
+        self.words, self.pieces = Remembered(self.word), Remembered(self.piece)
+        self.by_word = b"".join(map(self.words.__getitem__, PROBE.encode().split())) == self.whole(PROBE)
+
+    def whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def piece(self, piece: str) -> bytes:
+        """Lower-case letters go straight to the model, past the steps that would not change them."""
+        if all(map(self.letters.__contains__, map(ord, piece))):
+            return array("I", [token.id for token in self.tokenize(piece.translate(self.letters))]).tobytes()
+        return self.whole(piece)
 
+    def word(self, word: bytes) -> bytes:
+        text = word.decode()
+        latin = LATIN_WORD.fullmatch(text)
+        if not latin:
+            return self.whole(text)
+        letters = self.pieces[latin[1].lower()]
+        return letters + self.pieces[latin[2]] if latin[2] else letters
 
-def text_encoder(vocabulary, end_id: int | None = None) -> Callable[[str | None], bytes]:
-    """A function from a text to its ids as little-endian unsigned 32-bit integers.
+    def encode(self, text: str) -> bytes:
+        if not self.by_word:
+            return self.whole(text)
+        return b"".join(map(self.words.__getitem__, text.encode().split()))
 
-    ``end_id`` is appended to each text, also to an empty or NULL one.
-    """
-    import numpy as np
-    from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(vocabulary.value)
-    known: dict[bytes, bytes] = {}
-    end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
+# The encoder of this Python worker, by the digest of its definition; only the last one is kept.
+_encoders: dict[str, WordEncoder] = {}
 
-    def encode(text: str | None) -> bytes:
-        words = (text or "").encode().split()
-        new = [word for word in set(words) if word not in known]
-        if new:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-                new = list(set(words))
-            found = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            known.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(new, found))
-        return b"".join([known[word] for word in words]) + end
 
-    return encode
+def text_encoder(vocabulary: tuple, end_id: int | None = None) -> Callable[[str | None], bytes]:
+    """A function from a text to its ids; ``end_id`` is appended to each, also to an empty or NULL one."""
+    digest, definition = vocabulary
+    if digest not in _encoders:
+        _encoders.clear()
+        _encoders[digest] = WordEncoder(definition.value)
+    encode, end = _encoders[digest].encode, b"" if end_id is None else end_id.to_bytes(4, "little")
+    return lambda text: encode(text or "") + end
 
 
 def texts_of(batches: Iterator) -> Iterator[tuple]:
