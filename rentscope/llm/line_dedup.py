@@ -105,23 +105,25 @@ def may_match(similarity: float) -> Column:
 
 def similar_lines(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The later line of each of ``pairs`` (line, earlier) whose word sets are similar enough."""
+    # Both joins read the same columns by the same key, so Spark shuffles the word sets once.
     own = lines.select("line", "words")
-    both = (pairs.join(own, "line")
-            .join(own.select(F.col("line").alias("earlier"), F.col("words").alias("other")), "earlier"))
+    later = pairs.join(own, "line").select(
+        F.col("earlier").alias("line"), F.col("line").alias("later"), F.col("words").alias("other"))
+    both = later.join(own, "line")
 
     def verified(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
         for rows in batches:
             found = []
-            for line, a, b in zip(*(rows.column(c) for c in ("line", "words", "other"))):
+            for line, a, b in zip(*(rows.column(c) for c in ("later", "words", "other"))):
                 a, b = np.frombuffer(a.as_buffer(), "u8"), np.frombuffer(b.as_buffer(), "u8")
                 common = len(np.intersect1d(a, b, assume_unique=True))
                 if common >= similarity * (len(a) + len(b) - common) - 1e-9:
                     found.append(line.as_py())
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["line"])
 
-    return both.select("line", "words", "other").mapInArrow(verified, "line long").distinct()
+    return both.select("later", "words", "other").mapInArrow(verified, "line long").distinct()
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
