@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import Window as W
 
-from rentscope.llm.words import BLANK, BLANKS, word_array
+from rentscope.llm.words import BLANK, BLANKS, numbered, word_array
 from rentscope.session import written
 
 MIN_WORDS = 50
@@ -196,6 +196,10 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang
     """
     row = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("doc_id"),
                       F.col(stratum).alias("stratum"), F.col("text").alias("text"))
-    labelled = with_labels(text_figures(row.select("doc_id", "stratum", "text")).drop("text"), labels)
+    labelled = written(with_labels(text_figures(row.select("doc_id", "stratum", "text")).drop("text"), labels),
+                       "labelled-figures")
     cutoffs = written(select_cutoffs(labelled, "stratum", "good"), "cutoffs")
-    return judged(text_figures(row), cutoffs, "stratum").where("verdict.kept").select("row.*")
+    # The filter needs the row number, so Spark applies it after the figures instead of working
+    # them out a second time inside it.
+    figured = numbered(text_figures(row), "number")
+    return judged(figured, cutoffs, "stratum").where("verdict.kept AND number >= 0").select("row.*")
