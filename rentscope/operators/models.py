@@ -110,7 +110,8 @@ def price_recommendation(enriched: DataFrame, clean_calendar: DataFrame,
     relative to the yearly mean.
     """
     comp_key = [F.coalesce("neighbourhood_cleansed", F.lit("(none)")).alias("_hood"),
-                room_category("room_type").alias("_cat"), F.col("accommodates").alias("_cap")]
+                room_category("room_type").alias("_cat"),
+                F.coalesce(F.col("accommodates").cast("long"), F.lit(-1)).alias("_cap")]
     base = enriched.select("id", "price", "occupancy_rate", *comp_key)
     comps = base.groupBy("_hood", "_cat", "_cap").agg(
         F.count(F.lit(1)).alias("comparable_listings"),
@@ -154,7 +155,7 @@ def review_rating_model(clean_reviews: DataFrame, num_features: int = 1 << 16,
         RegexTokenizer(inputCol="comments", outputCol="_tok", pattern=r"[^\p{L}\p{N}']+",
                        toLowercase=True),
         HashingTF(inputCol="_tok", outputCol="_tf", numFeatures=num_features),
-        IDF(inputCol="_tf", outputCol="_x", minDocFreq=2),
+        IDF(inputCol="_tf", outputCol="_x"),
         # L-BFGS keeps one gradient vector per task; the normal-equation solver
         # would build a features-by-features matrix.
     ]

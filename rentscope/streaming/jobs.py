@@ -20,11 +20,14 @@ FILES_PER_TRIGGER = 64
 
 def table_stream(spark: SparkSession, source_dir: str, table: str, glob: str | None = None,
                  max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """New Parquet files of a raw table in ``source_dir`` as a stream, with ``_delivery``."""
+    """New Parquet files of a raw table in ``source_dir`` as a stream, with ``_delivery``.
+
+    The table may be one file or a folder of part files; ``glob`` picks files by name instead.
+    """
     stream = (spark.readStream.schema(schemas.struct_type(table))
-              .option("pathGlobFilter", glob or f"{table}.parquet")
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(source_dir))
+              .option("maxFilesPerTrigger", max_files_per_trigger))
+    stream = (stream.option("pathGlobFilter", glob).parquet(source_dir) if glob
+              else stream.parquet(f"{source_dir}/{table}.parquet*"))
     return stream.withColumn(DELIVERY, F.struct(F.col("_metadata.file_path").alias("file"),
                                                 F.col("_metadata.row_index").alias("pos")))
 

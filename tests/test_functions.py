@@ -92,3 +92,8 @@ def test_rounding_rules(spark):
                     half_even(F.col("c"), 0).alias("c")).first()
     assert row["a"] == 0.12 and row["b"] == 2.0 and row["c"] == 4.0
     assert row["vb"] == 3.0 and row["vd"] == -3.0
+
+
+def test_money_rejects_a_trailing_newline(spark):
+    rows = spark.createDataFrame([("$100.00\n",), ("$100.00",)], "price string")
+    assert [r[0] for r in rows.select(parse_money("price")).collect()] == [None, 100.0]

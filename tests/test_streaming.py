@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from rentscope.operators import cleaning, metrics
+from rentscope.plans import streams
 from rentscope.sources.tables import read_raw
 from rentscope.streaming import jobs
 from tests import oracle
@@ -59,3 +60,11 @@ def test_occupancy_streams_equal_batch_for_any_batching(spark, data_root, tmp_pa
     sql = (oracle.SQL_DIR / "stream_daily_occupancy.sql").read_text()
     cols, rows = oracle.duckdb_rows(sql, data)
     assert not oracle.compare(daily.columns, [tuple(r) for r in daily.collect()], cols, rows)
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, data_root, tmp_path, fresh_output):
+    source = spark.read.parquet(f"{data_root}/sf0.001/calendar.parquet")
+    source.repartition(5).write.parquet(str(tmp_path / "parts" / "calendar.parquet"))
+    one = streams.stream_listing_occupancy(spark, f"{data_root}/sf0.001").collect()
+    parts = streams.stream_listing_occupancy(spark, str(tmp_path / "parts")).collect()
+    assert len(one) > 0 and sorted(map(str, parts)) == sorted(map(str, one))
