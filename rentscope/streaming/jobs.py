@@ -14,7 +14,8 @@ from rentscope.sources.tables import DELIVERY
 
 
 # Files read per micro-batch. Each batch rewrites the complete results (occupancy) or probes the
-# staged ids (review ingest), so fewer, larger batches are cheaper; results do not depend on it.
+# staged ids (review ingest), so fewer, larger batches are cheaper. Where files repeat a review id,
+# which of its rows stays depends on the order in which they arrive.
 FILES_PER_TRIGGER = 64
 
 
