@@ -2,15 +2,16 @@
 
 A line is the set of its words. Words are ordered by rarity over the whole
 corpus; two lines with Jaccard similarity ``t`` must then share one of their
-first ``n - ceil(t n) + 1`` words, so only these are joined. The places of the
-shared word and the lengths of the lines rule out most of the rest, and the true
-similarity of what remains is computed. A line goes when an earlier line of the
-corpus (in stored order) is that similar; the first of its kind stays.
+first ``n - ceil(t n) + 1`` words, so only these are joined. The lengths of the
+lines, the places of the shared word and a 64-bit parity sketch of each line rule
+out nearly all other pairs, and the true similarity of what remains is computed
+from the text. A line goes when an earlier line of the corpus (in stored order)
+is that similar; the first of its kind stays.
 
 Words are 64-bit hashes whose top 16 bits are replaced by the rarity rank of
-that value, so ordering them by number orders them by rarity. Lines that share
-a word with very many others are first compared with the earliest of these
-alone, which settles whole groups of variants of one line without pairing them up.
+that value, so ordering them by number orders them by rarity. Before the join,
+lines are compared with the earliest line that has the same min-hash. That
+settles nearly all variants of a line that occurs very often without pairing them up.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,9 @@ from rentscope.session import written
 
 SIMILARITY = 0.8
 BUCKETS = 1 << 16
-LINES = "row long, place int, line long, size int, k1 long, k2 long, prefix array<long>, words binary"
+MIN_HASHES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+LINES = ("row long, place int, line long, size int, k1 long, k2 long, sketch long, alike array<long>, "
+         "prefix array<long>")
 
 
 def word_rarity(docs: DataFrame) -> np.ndarray:
@@ -61,55 +65,99 @@ def needed(size: np.ndarray | int, similarity: float):
     return np.ceil(similarity * size - 1e-9)
 
 
-def word_sets(docs: DataFrame, similarity: float) -> DataFrame:
-    """One row per line with a word: its place, its words by rarity, and those to join on."""
-    rank = docs.sparkSession.sparkContext.broadcast(word_rarity(docs))
+def word_coder(rank: np.ndarray) -> Remembered:
+    """From a word's bytes to its number; lower numbers for rarer words."""
+    import xxhash
+
+    order = [int(x) << 48 for x in rank]
+    return Remembered(lambda word: order[(h := xxhash.xxh64_intdigest(word)) >> 48] | h & 0xFFFFFFFFFFFF)
+
+
+def line_figures(docs: DataFrame, rank: Broadcast, similarity: float) -> DataFrame:
+    """One row per line with a word: place, exact key, sketch, min-hashes and the words to join on.
 
+    Each word flips one bit of the sketch, so two sketches never differ in more bits than the
+    lines differ in words.
+    """
     def split(batches: Iterator) -> Iterator:
         import pyarrow as pa
         import xxhash
         from pyspark import TaskContext
 
-        order = [int(x) << 48 for x in rank.value]
-        code = Remembered(lambda word: order[(h := xxhash.xxh64_intdigest(word)) >> 48] | h & 0xFFFFFFFFFFFF)
+        code = word_coder(rank.value)
         next_line = TaskContext.get().partitionId() << 40
         for rows, texts in texts_of(batches):
-            out = []
+            out, sets = [], []
             for row, text in zip(rows.column("row").to_pylist(), texts):
                 for place, line in enumerate((text or "").encode().split(b"\n")):
                     if found := {code[word] for word in line.split()}:
                         words = np.array(sorted(found), "u8")
-                        data = words.tobytes()
                         first = words[:len(words) - int(needed(len(words), similarity)) + 1]
-                        out.append((row, place, next_line, len(words), xxhash.xxh64_intdigest(data),
-                                    xxhash.xxh64_intdigest(data, 1), first.view("i8"), data))
+                        out.append((row, place, next_line, len(words), xxhash.xxh64_intdigest(words),
+                                    xxhash.xxh64_intdigest(words, 1), first))
+                        sets.append(words)
                         next_line += 1
             if out:
-                row, place, line, size, k1, k2, first, data = zip(*out)
+                row, place, line, size, k1, k2, first = zip(*out)
+                words, starts = np.concatenate(sets), np.cumsum((0, *size[:-1]))
+                sketch = np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint64(63)), starts)
+                alike = np.stack([np.minimum.reduceat(words * np.uint64(m), starts) for m in MIN_HASHES], 1)
+                ends = np.cumsum([0, *map(len, first)])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row, pa.int64()), pa.array(place, pa.int32()), pa.array(line, pa.int64()),
                      pa.array(size, pa.int32()), pa.array(np.array(k1, "u8").view("i8")),
-                     pa.array(np.array(k2, "u8").view("i8")), pa.array(first, pa.list_(pa.int64())),
-                     pa.array(data, pa.binary())], [c.split()[0] for c in LINES.split(", ")])
+                     pa.array(np.array(k2, "u8").view("i8")), pa.array(sketch.view("i8")),
+                     pa.ListArray.from_arrays(np.arange(0, alike.size + 1, len(MIN_HASHES), "i4"),
+                                              alike.ravel().view("i8")),
+                     pa.ListArray.from_arrays(ends.astype("i4"), np.concatenate(first).view("i8"))],
+                    [c.split()[0] for c in LINES.split(", ")])
 
-    return written(docs.select("row", "text").mapInArrow(split, LINES), "line-words")
+    return written(docs.select("row", "text").mapInArrow(split, LINES), "line-figures")
 
 
 def may_match(similarity: float) -> Column:
-    """Length and positional filters for entries ``a`` and ``b`` that share a word."""
-    common = F.ceil(F.lit(similarity / (1 + similarity)) * (F.col("a.size") + F.col("b.size")) - 1e-9)
-    most = 1 + F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at")) - 1
+    """Length and sketch filters for lines ``a`` and ``b``."""
+    sizes = F.col("a.size") + F.col("b.size")
     return ((F.col("a.size") >= F.lit(similarity) * F.col("b.size") - 1e-9)
-            & (F.col("b.size") >= F.lit(similarity) * F.col("a.size") - 1e-9) & (most >= common))
+            & (F.col("b.size") >= F.lit(similarity) * F.col("a.size") - 1e-9)
+            & (F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))
+               <= sizes - 2 * common_words(sizes, similarity)))
+
+
+def common_words(sizes: Column, similarity: float) -> Column:
+    """Fewest words that two similar lines with so many words together have in common."""
+    return F.ceil(F.lit(similarity / (1 + similarity)) * sizes - 1e-9)
+
 
+def similar_lines(pairs: DataFrame, lines: DataFrame, docs: DataFrame, rank: Broadcast,
+                  similarity: float) -> DataFrame:
+    """The later line of each of ``pairs`` (line, earlier) whose word sets are similar enough.
 
-def similar_lines(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """The later line of each of ``pairs`` (line, earlier) whose word sets are similar enough."""
-    # Both joins read the same columns by the same key, so Spark shuffles the word sets once.
-    own = lines.select("line", "words")
-    later = pairs.join(own, "line").select(
+    Only the lines in ``pairs`` are read from the texts again.
+    """
+    pairs = written(pairs, "line-pairs")
+    named = pairs.select("line").union(pairs.select("earlier")).distinct()
+    wanted = written(lines.select("row", "place", "line").join(named, "line").groupBy("row").agg(
+        F.collect_list(F.struct("place", "line")).alias("wanted")), "lines-to-compare")
+
+    def worded(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        code = word_coder(rank.value)
+        for rows, texts in texts_of(batches):
+            names, sets = [], []
+            for wanted, text in zip(rows.column("wanted").to_pylist(), texts):
+                split = text.encode().split(b"\n")
+                for at in wanted:
+                    names.append(at["line"])
+                    sets.append(np.array(sorted({code[word] for word in split[at["place"]].split()}), "u8").tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(sets, pa.binary())],
+                                             ["line", "words"])
+
+    words = written(docs.join(wanted, "row").select("text", "wanted").mapInArrow(worded, "line long, words binary"),
+                    "line-words")
+    later = pairs.join(words, "line").select(
         F.col("earlier").alias("line"), F.col("line").alias("later"), F.col("words").alias("other"))
-    both = later.join(own, "line")
 
     def verified(batches: Iterator) -> Iterator:
         import pyarrow as pa
@@ -123,7 +171,8 @@ def similar_lines(pairs: DataFrame, lines: DataFrame, similarity: float) -> Data
                     found.append(line.as_py())
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["line"])
 
-    return both.select("later", "words", "other").mapInArrow(verified, "line long").distinct()
+    both = later.join(words, "line").select("later", "words", "other")
+    return written(both.mapInArrow(verified, "line long").distinct(), "repeated-lines")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -131,27 +180,32 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
 
     A line without words never repeats another. ``place`` counts a text's lines from 0.
     """
-    lines = word_sets(docs, similarity)
+    rank = docs.sparkSession.sparkContext.broadcast(word_rarity(docs))
+    lines = line_figures(docs, rank, similarity)
     firsts = written(lines.groupBy("k1", "k2").agg(F.min("line").alias("line")).select("line"), "first-lines")
-    entries = written(lines.join(firsts, "line", "left_semi").where(
-        # Shorter lines are similar only to lines with the same words, which are gone already.
+    # Shorter lines are similar only to lines with the same words, which are gone already.
+    distinct = lines.join(firsts, "line", "left_semi").where(
         F.col("size") >= int(np.ceil(similarity / (1 - similarity) - 1e-9)))
-        .select("line", "size", F.posexplode("prefix").alias("at", "word")), "line-prefixes")
-    leaders = written(entries.groupBy("word").agg(F.min("line").alias("line"), F.count(F.lit(1)).alias("n"))
-                      .where("n > 1").drop("n"), "earliest-lines")
-    shared = entries.join(leaders.select("word", F.col("line").alias("leader")), "word")
-    lead = written(shared.where("line = leader").select("word", "line", "size", "at"), "leading-entries")
-    rest = written(shared.where("line > leader").select("word", "line", "size", "at"), "later-entries")
-
-    def pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        joined = later.alias("a").join(earlier.alias("b"), F.col("a.word") == F.col("b.word"))
-        return (joined.where((F.col("b.line") < F.col("a.line")) & may_match(similarity))
-                .select(F.col("a.line").alias("line"), F.col("b.line").alias("earlier")).distinct())
-
-    settled = written(similar_lines(pairs(rest, lead), lines, similarity), "repeated-lines")
-    others = written(similar_lines(pairs(rest.join(settled, "line", "left_anti"), rest), lines, similarity),
-                     "repeated-lines")
-    similar = settled.union(others)
+
+    alike = distinct.select("line", "size", "sketch", F.posexplode("alike").alias("hash", "value"))
+    earliest = alike.groupBy("hash", "value").agg(F.min(F.struct("line", "size", "sketch")).alias("b")).select(
+        "hash", "value", "b.*")
+    led = (alike.alias("a").join(earliest.alias("b"), ["hash", "value"])
+           .where((F.col("b.line") < F.col("a.line")) & may_match(similarity))
+           .select(F.col("a.line").alias("line"), F.col("b.line").alias("earlier")).distinct())
+    settled = similar_lines(led, lines, docs, rank, similarity)
+
+    def entries(lines: DataFrame) -> DataFrame:
+        return lines.select("line", "size", "sketch", F.posexplode("prefix").alias("at", "word"))
+
+    sizes = F.col("a.size") + F.col("b.size")
+    left = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
+    sharing = (entries(distinct.join(settled, "line", "left_anti")).alias("a")
+               .join(entries(distinct).alias("b"), F.col("a.word") == F.col("b.word"))
+               .where((F.col("b.line") < F.col("a.line")) & may_match(similarity)
+                      & (left >= common_words(sizes, similarity)))
+               .select(F.col("a.line").alias("line"), F.col("b.line").alias("earlier")).distinct())
+    similar = settled.union(similar_lines(sharing, lines, docs, rank, similarity))
     return (lines.select("row", "place", "line").join(firsts, "line", "left_anti").select("row", "place")
             .union(lines.select("row", "place", "line").join(similar, "line", "left_semi").select("row", "place")))
 
