@@ -26,6 +26,9 @@ DEFAULT_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+# Spark deletes a query's shuffle files when the query ends, not when its frames are collected.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(app_name: str = "rentscope", master: str | None = None,
                   conf: dict | None = None) -> SparkSession:
@@ -87,8 +90,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a new scratch folder and read it back.
 
     Cuts the lineage: later jobs read the files, which outlive lost executors, instead of
-    computing ``df`` again. The folder is left for the caller's clean-up of the scratch root.
+    computing ``df`` again, and the shuffle files behind it are freed at once. The folder is left for the caller's clean-up of the scratch root.
     """
-    path = scratch_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, scratch_folder(df.sparkSession, name)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        # The setting holds for frames made while it is set.
+        df.select("*").write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
