@@ -16,7 +16,9 @@ settles nearly all variants of a line that occurs very often without pairing the
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 from pyspark import Broadcast
@@ -29,6 +31,7 @@ from rentscope.session import written
 
 SIMILARITY = 0.8
 BUCKETS = 1 << 16
+WORD_PARTS = 3
 MIN_HASHES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 LINES = ("row long, place int, line long, size int, k1 long, k2 long, sketch long, alike array<long>, "
          "prefix array<long>")
@@ -40,14 +43,13 @@ def word_rarity(docs: DataFrame) -> np.ndarray:
         import pyarrow as pa
         import xxhash
 
-        bucket, total = Remembered(lambda word: xxhash.xxh64_intdigest(word) >> 48), np.zeros(BUCKETS, "i8")
+        total = np.zeros(BUCKETS, "i8")
         for _, texts in texts_of(batches):
+            found = Counter()
             for text in texts:
-                found = [bucket[word] for word in (text or "").encode().split()]
-                if found:
-                    total += np.bincount(found, minlength=BUCKETS) if len(found) > 5000 else 0
-                    if len(found) <= 5000:
-                        np.add.at(total, found, 1)
+                found.update((text or "").encode().split())
+            buckets = np.fromiter((xxhash.xxh64_intdigest(word) >> 48 for word in found), "i8", len(found))
+            np.add.at(total, buckets, np.fromiter(found.values(), "i8", len(found)))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
 
@@ -66,11 +68,17 @@ def needed(size: np.ndarray | int, similarity: float):
 
 
 def word_coder(rank: np.ndarray) -> Remembered:
-    """From a word's bytes to its number; lower numbers for rarer words."""
+    """From a word to its number in 8 bytes; lower numbers for rarer words."""
     import xxhash
 
     order = [int(x) << 48 for x in rank]
-    return Remembered(lambda word: order[(h := xxhash.xxh64_intdigest(word)) >> 48] | h & 0xFFFFFFFFFFFF)
+    return Remembered(lambda word: (order[(h := xxhash.xxh64_intdigest(word)) >> 48] | h & 0xFFFFFFFFFFFF)
+                      .to_bytes(8, "little"))
+
+
+def word_set(line: bytes, code: Remembered) -> np.ndarray:
+    """The numbers of a line's distinct words, ascending."""
+    return np.sort(np.frombuffer(b"".join(map(code.__getitem__, set(line.split()))), "<u8"))
 
 
 def line_figures(docs: DataFrame, rank: Broadcast, similarity: float) -> DataFrame:
@@ -90,8 +98,7 @@ def line_figures(docs: DataFrame, rank: Broadcast, similarity: float) -> DataFra
             out, sets = [], []
             for row, text in zip(rows.column("row").to_pylist(), texts):
                 for place, line in enumerate((text or "").encode().split(b"\n")):
-                    if found := {code[word] for word in line.split()}:
-                        words = np.array(sorted(found), "u8")
+                    if len(words := word_set(line, code)):
                         first = words[:len(words) - int(needed(len(words), similarity)) + 1]
                         out.append((row, place, next_line, len(words), xxhash.xxh64_intdigest(words),
                                     xxhash.xxh64_intdigest(words, 1), first))
@@ -150,7 +157,7 @@ def similar_lines(pairs: DataFrame, lines: DataFrame, docs: DataFrame, rank: Bro
                 split = text.encode().split(b"\n")
                 for at in wanted:
                     names.append(at["line"])
-                    sets.append(np.array(sorted({code[word] for word in split[at["place"]].split()}), "u8").tobytes())
+                    sets.append(word_set(split[at["place"]], code).tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(sets, pa.binary())],
                                              ["line", "words"])
 
@@ -184,8 +191,9 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     lines = line_figures(docs, rank, similarity)
     firsts = written(lines.groupBy("k1", "k2").agg(F.min("line").alias("line")).select("line"), "first-lines")
     # Shorter lines are similar only to lines with the same words, which are gone already.
-    distinct = lines.join(firsts, "line", "left_semi").where(
+    distinct = written(lines.join(firsts, "line", "left_semi").where(
         F.col("size") >= int(np.ceil(similarity / (1 - similarity) - 1e-9)))
+        .select("line", "size", "sketch", "alike", "prefix"), "distinct-lines")
 
     alike = distinct.select("line", "size", "sketch", F.posexplode("alike").alias("hash", "value"))
     earliest = alike.groupBy("hash", "value").agg(F.min(F.struct("line", "size", "sketch")).alias("b")).select(
@@ -195,17 +203,23 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
            .select(F.col("a.line").alias("line"), F.col("b.line").alias("earlier")).distinct())
     settled = similar_lines(led, lines, docs, rank, similarity)
 
-    def entries(lines: DataFrame) -> DataFrame:
-        return lines.select("line", "size", "sketch", F.posexplode("prefix").alias("at", "word"))
-
-    sizes = F.col("a.size") + F.col("b.size")
-    left = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    sharing = (entries(distinct.join(settled, "line", "left_anti")).alias("a")
-               .join(entries(distinct).alias("b"), F.col("a.word") == F.col("b.word"))
-               .where((F.col("b.line") < F.col("a.line")) & may_match(similarity)
-                      & (left >= common_words(sizes, similarity)))
-               .select(F.col("a.line").alias("line"), F.col("b.line").alias("earlier")).distinct())
-    similar = settled.union(similar_lines(sharing, lines, docs, rank, similarity))
+    def entries(lines: DataFrame, part: int) -> DataFrame:
+        return lines.select("line", "size", "sketch", F.posexplode("prefix").alias("at", "word")).where(
+            F.pmod("word", F.lit(WORD_PARTS)) == part)
+
+    def sharing(part: int) -> DataFrame:
+        """Pairs that share a word of one part of the vocabulary."""
+        sizes = F.col("a.size") + F.col("b.size")
+        left = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
+        return (entries(distinct.join(settled, "line", "left_anti"), part).alias("a")
+                .join(entries(distinct, part).alias("b"), F.col("a.word") == F.col("b.word"))
+                .where((F.col("b.line") < F.col("a.line")) & may_match(similarity)
+                       & (left >= common_words(sizes, similarity)))
+                .select(F.col("a.line").alias("line"), F.col("b.line").alias("earlier")).distinct())
+
+    # One part after the other, as the shuffled words take more room than the texts.
+    pairs = reduce(DataFrame.union, [written(sharing(part), "sharing-lines") for part in range(WORD_PARTS)])
+    similar = settled.union(similar_lines(pairs.distinct(), lines, docs, rank, similarity))
     return (lines.select("row", "place", "line").join(firsts, "line", "left_anti").select("row", "place")
             .union(lines.select("row", "place", "line").join(similar, "line", "left_semi").select("row", "place")))
 
