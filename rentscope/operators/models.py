@@ -107,18 +107,21 @@ def price_recommendation(enriched: DataFrame, clean_calendar: DataFrame,
     base is their approximate median price; it is raised or lowered by the
     listing's occupancy gap to its comparables (at most ``max_adjust``),
     and the peak-month price scales it by that month's market occupancy
-    relative to the yearly mean.
+    relative to the yearly mean. Occupancy counts only where the listing has
+    a calendar; without one it is NULL and the base stays as it is.
     """
     comp_key = [F.coalesce("neighbourhood_cleansed", F.lit("(none)")).alias("_hood"),
                 room_category("room_type").alias("_cat"),
                 F.coalesce(F.col("accommodates").cast("long"), F.lit(-1)).alias("_cap")]
-    base = enriched.select("id", "price", "occupancy_rate", *comp_key)
+    known = clean_calendar.select(F.col("listing_id").alias("id")).distinct().withColumn("_known", F.lit(True))
+    base = enriched.join(known, "id", "left").select(
+        "id", "price", F.when(F.col("_known"), F.col("occupancy_rate")).alias("occupancy_rate"), *comp_key)
     comps = base.groupBy("_hood", "_cat", "_cap").agg(
         F.count(F.lit(1)).alias("comparable_listings"),
         F.percentile_approx("price", 0.5, 10_000).alias("comparable_median_price"),
         F.avg("occupancy_rate").alias("comparable_occupancy"))
     j = base.join(comps, ["_hood", "_cat", "_cap"])
-    gap = (F.col("occupancy_rate") - F.col("comparable_occupancy")) / 100
+    gap = F.coalesce((F.col("occupancy_rate") - F.col("comparable_occupancy")) / 100, F.lit(0.0))
     adjust = F.least(F.greatest(gap, F.lit(-max_adjust)), F.lit(max_adjust))
     recommended = F.col("comparable_median_price") * (1 + adjust)
     monthly = (clean_calendar.where(F.col("date").isNotNull())

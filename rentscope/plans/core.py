@@ -9,7 +9,7 @@ from rentscope.functions import grade_id
 from rentscope.operators import cleaning, metrics, quality, reports
 from rentscope.plans import etl
 from rentscope.plans.delivery import Delivery, conf_timestamp
-from rentscope.session import dataset_root
+from rentscope.session import dataset_root, written
 from rentscope.sources.sinks import export_csv, read_csv_export, write_parquet
 from rentscope.sources.tables import DELIVERY
 
@@ -91,9 +91,13 @@ def export_listings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etl_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-row run summary; run_at comes from rentscope.run_at or the clock."""
-    return reports.etl_run_summary(Delivery(spark, data_dir).enriched,
-                                   conf_timestamp(spark, "rentscope.run_at"))
+    """Write the one-row run summary to a new folder and read it back.
+
+    run_at comes from rentscope.run_at or the clock.
+    """
+    summary = reports.etl_run_summary(Delivery(spark, data_dir).enriched,
+                                      conf_timestamp(spark, "rentscope.run_at"))
+    return written(summary.coalesce(1), "etl-run-summary")
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,3 +67,17 @@ def test_geo_clusters_and_price_recommendation(spark, data_root):
                      | (F.col("recommended_price") > F.col("comparable_median_price") * 1.2 + 1e-9))
     assert bad.count() == 0
     assert recs.where(F.col("peak_month").isNull() | ~F.col("peak_month").between(1, 12)).count() == 0
+
+
+def test_price_is_not_adjusted_without_a_calendar(spark):
+    enriched = spark.createDataFrame(
+        [(1, 100.0, 50.0, "Centre", "Private room", 2), (2, 100.0, 100.0, "Centre", "Private room", 2),
+         (3, 100.0, 0.0, "Centre", "Private room", 2)],
+        "id long, price double, occupancy_rate double, neighbourhood_cleansed string, room_type string, "
+        "accommodates long")
+    calendar = spark.sql("""SELECT id AS listing_id, DATE'2026-07-01' AS date, 'f' AS available
+                            FROM VALUES (1L), (2L) AS t(id)""")
+    found = {r.id: r for r in models.price_recommendation(enriched, calendar).collect()}
+    assert found[3].occupancy_rate is None and found[3].recommended_price == 100.0
+    assert found[1].comparable_occupancy == 75.0 and found[1].recommended_price == 80.0
+    assert found[2].recommended_price == 120.0
