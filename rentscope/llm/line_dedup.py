@@ -32,6 +32,7 @@ from rentscope.session import written
 SIMILARITY = 0.8
 BUCKETS = 1 << 16
 WORD_PARTS = 3
+WIDE = [f"sketch{i}" for i in range(16)]
 MIN_HASHES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 LINES = ("row long, place int, line long, size int, k1 long, k2 long, sketch long, alike array<long>, "
          "prefix array<long>")
@@ -152,17 +153,30 @@ def similar_lines(pairs: DataFrame, lines: DataFrame, docs: DataFrame, rank: Bro
 
         code = word_coder(rank.value)
         for rows, texts in texts_of(batches):
-            names, sets = [], []
+            names, sets, sketches = [], [], []
             for wanted, text in zip(rows.column("wanted").to_pylist(), texts):
                 split = text.encode().split(b"\n")
                 for at in wanted:
                     names.append(at["line"])
-                    sets.append(word_set(split[at["place"]], code).tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(sets, pa.binary())],
-                                             ["line", "words"])
-
-    words = written(docs.join(wanted, "row").select("text", "wanted").mapInArrow(worded, "line long, words binary"),
-                    "line-words")
+                    words = word_set(split[at["place"]], code)
+                    sets.append(words.tobytes())
+                    odd = np.bincount((words % (64 * len(WIDE))).astype("i8"), minlength=64 * len(WIDE)) & 1
+                    sketches.append(np.packbits(odd.astype("u1")).view("i8"))
+            if names:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names, pa.int64()), pa.array([len(x) // 8 for x in sets], pa.int32()),
+                     pa.array(sets, pa.binary()), *map(pa.array, np.stack(sketches, 1))],
+                    ["line", "size", "words", *WIDE])
+
+    schema = "line long, size int, words binary, " + ", ".join(f"{c} long" for c in WIDE)
+    known = written(docs.join(wanted, "row").select("text", "wanted").mapInArrow(worded, schema), "line-words")
+    # A wider sketch rules out long lines, for which 64 bits are too few, before any words are shuffled.
+    sketches, words = known.drop("words"), known.select("line", "words")
+    sizes = F.col("a.size") + F.col("b.size")
+    differing = sum((F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in WIDE), F.lit(0))
+    pairs = written(pairs.alias("p").join(sketches.alias("a"), F.col("p.line") == F.col("a.line"))
+                    .join(sketches.alias("b"), F.col("p.earlier") == F.col("b.line"))
+                    .where(differing <= sizes - 2 * common_words(sizes, similarity)).select("p.*"), "close-pairs")
     later = pairs.join(words, "line").select(
         F.col("earlier").alias("line"), F.col("line").alias("later"), F.col("words").alias("other"))
 
