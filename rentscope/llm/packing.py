@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from rentscope.llm.tokens import load_vocabulary, text_encoder, texts_of
+from rentscope.llm.tokens import encoded_texts, load_vocabulary
 from rentscope.llm.words import numbered
 from rentscope.session import written
 
@@ -149,20 +149,19 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     def cut(batches):
         import pyarrow as pa
 
-        encode = text_encoder(vocabulary, end_id)
-        for rows, texts in texts_of(batches):
-            out, parts = [], []
-            for row, doc_id, text in zip(rows.column("row").to_pylist(), rows.column("doc_id").to_pylist(), texts):
-                ids = encode(text)
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at:at + 4 * capacity]
-                    out.append((row, doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-                    if with_ids:
-                        parts.append(np.frombuffer(part, "<i4"))
-            types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-            columns = [pa.array(values, kind) for values, kind in zip(zip(*out), types)]
+        for rows, ids, ends in encoded_texts(batches, vocabulary, end_id):
+            sizes = np.diff(ends)
+            pieces = -(-sizes // capacity)
+            text = np.repeat(np.arange(len(sizes)), pieces)
+            piece = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            start = piece * capacity
+            length = np.minimum(capacity, sizes[text] - start)
+            cuts = np.append(ends[text] + start, ends[-1])
+            sums = [zlib.crc32(ids[a:z]) for a, z in zip(cuts, cuts[1:])]
+            columns = [rows.column("row").take(pa.array(text)), rows.column("doc_id").take(pa.array(text)),
+                       pa.array(piece.astype("i4")), pa.array(start), pa.array(length), pa.array(sums, pa.int64())]
             if with_ids:
-                columns.append(pa.array(parts, pa.list_(pa.int32())))
+                columns.append(pa.ListArray.from_arrays(pa.array(cuts.astype("i4")), pa.array(ids)))
             yield pa.RecordBatch.from_arrays(columns, names + ["ids"] * with_ids)
 
     source = numbered(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "row")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from rentscope.llm.tokens import load_vocabulary, text_encoder, texts_of
+from rentscope.llm.tokens import encoded_texts, load_vocabulary
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -39,16 +39,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         import pyarrow as pa
         from pyspark import TaskContext
 
-        encode, at, part = text_encoder(vocabulary, end_id), 0, TaskContext.get().partitionId()
-        for rows, texts in texts_of(batches):
-            ids = [encode(text) for text in texts]
-            counts = np.array([len(x) // 4 for x in ids], "i8")
-            ends = counts.cumsum()
-            lists = pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype("i4")),
-                                             pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        at, part = 0, TaskContext.get().partitionId()
+        for rows, ids, ends in encoded_texts(batches, vocabulary, end_id):
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(np.full(len(ids), part, "i4")), pa.array(at + ends - counts),
-                 pa.array(counts), lists], ["doc_id", "part", "part_start", "n_tokens", "ids"])
+                [rows.column("doc_id"), pa.array(np.full(rows.num_rows, part, "i4")), pa.array(at + ends[:-1]),
+                 pa.array(np.diff(ends)), pa.ListArray.from_arrays(pa.array(ends.astype("i4")), pa.array(ids))],
+                ["doc_id", "part", "part_start", "n_tokens", "ids"])
             at += int(ends[-1])
 
     ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id")

@@ -14,10 +14,13 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 
+import numpy as np
 from pyspark.sql import SparkSession
 
-# Words a worker remembers: about 80 MB.
-REMEMBERED_WORDS = 300_000
+# Words a worker remembers: about 100 MB.
+REMEMBERED_WORDS = 600_000
+# Text that is split into words at a time; a longer text is one slice.
+SLICE_BYTES = 8 << 20
 
 LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
 PROBE = "Straße, ÉTÉ. a-b; Words:\n\twords... don't?! 12"
@@ -45,7 +48,7 @@ class Remembered(dict):
 
 
 class WordEncoder:
-    """Texts to ids as little-endian unsigned 32-bit integers."""
+    """Arrow arrays of texts to lists of ids."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -56,44 +59,72 @@ class WordEncoder:
         # How byte-level models spell the lower-case letters of LATIN_WORD.
         spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.letters = {code: spell(chr(code))[0][0] for code in range(0x250) if chr(code).islower()}
-        self.words, self.pieces = Remembered(self.word), Remembered(self.piece)
-        self.by_word = b"".join(map(self.words.__getitem__, PROBE.encode().split())) == self.whole(PROBE)
+        self.pieces = Remembered(self.piece)
+        self.by_word = b"".join(map(self.word, PROBE.split())) == self.whole(PROBE)
 
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def piece(self, piece: str) -> bytes:
         """Lower-case letters go straight to the model, past the steps that would not change them."""
+        if piece.isascii() and piece.isalpha():
+            return array("I", [token.id for token in self.tokenize(piece)]).tobytes()
         if all(map(self.letters.__contains__, map(ord, piece))):
             return array("I", [token.id for token in self.tokenize(piece.translate(self.letters))]).tobytes()
         return self.whole(piece)
 
-    def word(self, word: bytes) -> bytes:
-        text = word.decode()
-        latin = LATIN_WORD.fullmatch(text)
+    def word(self, word: str) -> bytes:
+        latin = LATIN_WORD.fullmatch(word)
         if not latin:
-            return self.whole(text)
+            return self.whole(word)
         letters = self.pieces[latin[1].lower()]
         return letters + self.pieces[latin[2]] if latin[2] else letters
 
-    def encode(self, text: str) -> bytes:
+    def encode(self, texts):
+        """A list of ids for each text; each distinct word of ``texts`` is looked up once."""
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
         if not self.by_word:
-            return self.whole(text)
-        return b"".join(map(self.words.__getitem__, text.encode().split()))
+            return id_lists(list(map(self.whole, texts.to_pylist())))
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        ids = id_lists(list(map(self.word, words.dictionary.to_numpy(zero_copy_only=False)))).take(words.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
+
+
+def id_lists(ids: list[bytes]):
+    """An Arrow list array of ids given as little-endian unsigned 32-bit integers."""
+    import pyarrow as pa
+
+    ends = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends.astype("i4")), pa.array(np.frombuffer(b"".join(ids), "<i4")))
 
 
 # The encoder of this Python worker, by the digest of its definition; only the last one is kept.
 _encoders: dict[str, WordEncoder] = {}
 
 
-def text_encoder(vocabulary: tuple, end_id: int | None = None) -> Callable[[str | None], bytes]:
-    """A function from a text to its ids; ``end_id`` is appended to each, also to an empty or NULL one."""
+def encoded_texts(batches: Iterator, vocabulary: tuple, end_id: int) -> Iterator[tuple]:
+    """(rows, ids, ends) of Arrow batches with a column ``text``, in slices of bounded size.
+
+    ``ids`` holds the ids of all texts of the slice in a row, each closed by ``end_id``, also an
+    empty or NULL one; text i has those from ``ends[i]`` up to ``ends[i + 1]``.
+    """
+    import pyarrow.compute as pc
+
     digest, definition = vocabulary
     if digest not in _encoders:
         _encoders.clear()
         _encoders[digest] = WordEncoder(definition.value)
-    encode, end = _encoders[digest].encode, b"" if end_id is None else end_id.to_bytes(4, "little")
-    return lambda text: encode(text or "") + end
+    for batch in batches:
+        sizes = pc.binary_length(batch.column("text").fill_null("")).to_numpy()
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype="i8") // SLICE_BYTES, prepend=-1))
+        for at, end in zip(cuts, [*cuts[1:], batch.num_rows]):
+            rows = batch.slice(at, end - at)
+            lists = _encoders[digest].encode(rows.column("text").fill_null(""))
+            ends = lists.offsets.to_numpy()
+            yield rows, np.insert(lists.values.to_numpy(), ends[1:], end_id), ends + np.arange(len(ends))
 
 
 def texts_of(batches: Iterator) -> Iterator[tuple]:
