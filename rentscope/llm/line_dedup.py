@@ -33,6 +33,8 @@ SIMILARITY = 0.8
 BUCKETS = 1 << 16
 WORD_PARTS = 3
 WIDE = [f"sketch{i}" for i in range(16)]
+# A text has less than 2 GB, so fewer lines than this many bits can count.
+PLACE_BITS = 31
 MIN_HASHES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 LINES = ("row long, place int, line long, size int, k1 long, k2 long, sketch long, alike array<long>, "
          "prefix array<long>")
@@ -85,26 +87,23 @@ def word_set(line: bytes, code: Remembered) -> np.ndarray:
 def line_figures(docs: DataFrame, rank: Broadcast, similarity: float) -> DataFrame:
     """One row per line with a word: place, exact key, sketch, min-hashes and the words to join on.
 
-    Each word flips one bit of the sketch, so two sketches never differ in more bits than the
-    lines differ in words.
+    Lines are numbered by row and place, whichever task reads them. Each word flips one bit of the
+    sketch, so two sketches never differ in more bits than the lines differ in words.
     """
     def split(batches: Iterator) -> Iterator:
         import pyarrow as pa
         import xxhash
-        from pyspark import TaskContext
 
         code = word_coder(rank.value)
-        next_line = TaskContext.get().partitionId() << 40
         for rows, texts in texts_of(batches):
             out, sets = [], []
             for row, text in zip(rows.column("row").to_pylist(), texts):
                 for place, line in enumerate((text or "").encode().split(b"\n")):
                     if len(words := word_set(line, code)):
                         first = words[:len(words) - int(needed(len(words), similarity)) + 1]
-                        out.append((row, place, next_line, len(words), xxhash.xxh64_intdigest(words),
+                        out.append((row, place, row << PLACE_BITS | place, len(words), xxhash.xxh64_intdigest(words),
                                     xxhash.xxh64_intdigest(words, 1), first))
                         sets.append(words)
-                        next_line += 1
             if out:
                 row, place, line, size, k1, k2, first = zip(*out)
                 words, starts = np.concatenate(sets), np.cumsum((0, *size[:-1]))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from rentscope.llm.words import numbered, word_count
+from rentscope.llm.words import numbered, stored, word_count
 from rentscope.session import written
 
 WEIGHTS = (5, 2, 1)
@@ -116,6 +116,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     A document that the plan takes in part appears with the words taken, blanks between them kept.
     """
+    docs = stored(docs)
     plan = written(mix_plan(docs, **options).where("taken > 0").select(
         F.col("row").alias("_row"), F.col("size").alias("_size"), F.col("taken").alias("_taken")), "mix-plan")
     whole = F.array_repeat(F.col("_size"), F.expr("_taken div _size").cast("int"))

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from rentscope.llm.tokens import encoded_texts, load_vocabulary
-from rentscope.llm.words import numbered
 from rentscope.session import written
 
 CAPACITY = 4096
@@ -164,7 +163,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
                 columns.append(pa.ListArray.from_arrays(pa.array(cuts.astype("i4")), pa.array(ids)))
             yield pa.RecordBatch.from_arrays(columns, names + ["ids"] * with_ids)
 
-    source = numbered(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "row")
+    # Scanned once: the numbers are stored with the pieces.
+    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
+                         F.monotonically_increasing_id().alias("row"))
     return source.mapInArrow(cut, PIECES + ", ids array<int>" * with_ids)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import Window as W
 
-from rentscope.llm.words import BLANK, BLANKS, numbered, word_array
+from rentscope.llm.words import BLANK, BLANKS, word_array
 from rentscope.session import written
 
 MIN_WORDS = 50
@@ -201,5 +201,5 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang
     cutoffs = written(select_cutoffs(labelled, "stratum", "good"), "cutoffs")
     # The filter needs the row number, so Spark applies it after the figures instead of working
     # them out a second time inside it.
-    figured = numbered(text_figures(row), "number")
+    figured = text_figures(row).withColumn("number", F.monotonically_increasing_id())
     return judged(figured, cutoffs, "stratum").where("verdict.kept AND number >= 0").select("row.*")

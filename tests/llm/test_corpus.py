@@ -13,7 +13,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from rentscope.llm import exact_dedup, line_dedup, mixing, packing, quality, simhash, token_files, url_filter, warc
+from rentscope.llm import (exact_dedup, line_dedup, mixing, packing, quality, simhash, token_files, url_filter, warc,
+                           words)
 from rentscope.llm.main_text import main_text, minimum_cut
 from rentscope.llm.tokens import WordEncoder
 
@@ -50,6 +51,19 @@ def empty(spark):
     return spark.createDataFrame([], DOCS)
 
 
+def test_row_numbers_do_not_depend_on_how_a_scan_is_cut(spark, docs):
+    by_source = docs.groupBy("source").count()
+    for table in (docs.select("doc_id", "text"), docs.where("doc_id > 3"), docs.union(docs), by_source):
+        source, found = words.numbered(table, "number"), []
+        for size in ("128m", "1k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            try:
+                found.append({r.number: tuple(r) for r in source.select("*").collect()})
+            finally:
+                spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert found[0] == found[1] and len(found[0]) == table.count()
+
+
 def test_text_figures(docs):
     for row in quality.text_figures(docs).collect():
         words, text = WORD.findall(row.text or ""), row.text or ""
