@@ -17,13 +17,23 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
-# Comments, elements whose content is not text, tags, and declarations. Each alternative
-# also takes an unclosed rest of the page in one step, so reading stays linear.
+# Comments, elements that browsers read as plain characters up to their end tag, tags, and
+# declarations. The first two also take an unclosed rest of the page, as browsers do, in one
+# step, so reading stays linear. A name counts up to its end: <button-bar> is no button.
+NAME_END = r"(?=[\s/>]|\Z)"
+ATTRIBUTES = r"((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)"
 MARKUP = re.compile(
     r"<!--(?:.*?-->|.*)"
-    r"|<(script|style|noscript|template|textarea|select|button|svg|iframe|title)\b(?:.*?</\1\s*>|.*)"
-    r"|<(/?)([a-z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>"
+    rf"|<(script|style|noscript|template|textarea|iframe|title){NAME_END}(?:.*?</\1\s*>|.*)"
+    rf"|<(/?)([a-z][\w:-]*){ATTRIBUTES}>"
+    rf"|<(?:svg|select|button){NAME_END}[^>]*\Z"
     r"|<[/!?a-z][^>]*>", re.I | re.S)
+# Controls and drawings are skipped with their content, but only up to an end tag of their own.
+SKIPPED = set("svg select button".split())
+SKIPPED_TAG = re.compile(
+    r"<!--(?:.*?-->|.*)"
+    rf"|<(script|style|textarea){NAME_END}(?:[^>]*/>|.*?</\1\s*>|.*)"
+    rf"|<(/?)(svg|select|button){NAME_END}(?:{ATTRIBUTES}>|[^>]*>)", re.I | re.S)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -86,6 +96,28 @@ def around(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
+def skipped_parts(page: str) -> dict[int, int]:
+    """Start and end of each drawing or control that has an end tag of its own.
+
+    Drawings may stand within each other; a control ends the one before it.
+    """
+    opened, ends = {name: [] for name in SKIPPED}, {}
+    for found in SKIPPED_TAG.finditer(page):
+        name = (found[3] or "").lower()
+        if not name:
+            continue
+        if found[2]:
+            if opened[name]:
+                ends[opened[name].pop()] = found.end()
+            continue
+        if name != "svg":
+            opened[name].clear()
+        elif (found[4] or "").endswith("/"):
+            continue
+        opened[name].append(found.start())
+    return ends
+
+
 def text_blocks(page: str) -> list[tuple[str, int, Element | None]]:
     """(text, characters in links, innermost element) of each block with text, in page order."""
     blocks, pieces, in_link = [], [], 0
@@ -105,15 +137,15 @@ def text_blocks(page: str) -> list[tuple[str, int, Element | None]]:
         if at:
             inside = at.parent
 
-    last = 0
-    for found in MARKUP.finditer(page):
+    last, skipped = 0, skipped_parts(page)
+    while found := MARKUP.search(page, last):
         if found.start() > last:
             pieces.append(page[last:found.start()])
             if in_link:
                 links += found.start() - last
-        last = found.end()
+        last = skipped.get(found.start(), found.end())
         name = (found[3] or "").lower()
-        if not name:
+        if not name or name in SKIPPED:
             continue
         if name in INLINE:
             if name == "a":

@@ -230,6 +230,19 @@ def test_main_text():
     assert main_text("<p>" * 3000 + "plain text that is left open") == "plain text that is left open"
 
 
+def test_skipped_elements_end_where_they_end():
+    # Made-up pages; "no" stands in what is skipped.
+    first, last = "The first paragraph of a made-up story.", "The last paragraph of the same story."
+    for between in ('<svg class="icon"/>', "<svg><svg>no</svg>no</svg>", "<svg>", "<button>", "<select>", "</button>",
+                    "<button-bar></button-bar>", "<title-x></title-x>", "<button title='a>b'>no</button>",
+                    "<svg/><svg><title/><path/>no</svg>", "<select><option>no<option>no</select>",
+                    "<button><script>'</button>'</script>no</button>"):
+        for end in ("", "<svg>no</svg><button>no</button><select>no</select>", "<svg class='cut off"):
+            page = f"<article><p>{first}</p>{between}<p>{last}</p>{end}"
+            assert main_text(page) == f"{first}\n{last}", page
+    assert main_text("<svg><button><select>" * 50_000 + f"<p>{first}") == first
+
+
 def test_minimum_cut_has_the_least_cost():
     rng = random.Random(8)
     for _ in range(200):
