@@ -1,4 +1,4 @@
-"""Near duplicates by SimHash fingerprints and a Gray-order hierarchical index.
+"""Near duplicates by SimHash fingerprints and a one-level index in Gray order.
 
 Two fingerprints that differ in few bits agree in whole blocks of bits: with
 ``max_bits + 2`` blocks, in at least two. Each distinct fingerprint is therefore
