@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.llm import (exact_dedup, line_dedup, main_text, mixing, packing, quality, simhash, token_files,
-                           url_filter, warc)
+from rentscope.llm import (clustering, exact_dedup, line_dedup, main_text, mixing, packing, quality, simhash,
+                           token_files, url_filter, vector_codes, warc)
 from rentscope.session import scratch_folder
 
 VOCABULARY = "word_bpe_49k.json"
@@ -95,3 +95,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "archives")
     index = warc.write_bundles(table(spark, data_dir, "pages"), folder, ARCHIVE_DATE)
     return warc.read_records(index, folder, with_payload=False).drop("url")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding among 40, with distances and the final centroids' digests."""
+    return clustering.cluster_vectors(table(spark, data_dir, "embeddings"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte code of every embedding and what it loses."""
+    return vector_codes.compress_vectors(table(spark, data_dir, "embeddings"))
