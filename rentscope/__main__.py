@@ -13,10 +13,11 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from rentscope.plans import advanced, calendar, core, market, quality, star, streams
+from rentscope.plans import (advanced, calendar, competition, core, forecast, market, quality, refresh, star, streams,
+                             words)
 from rentscope.session import build_session
 
-MODULES = (core, star, market, calendar, quality, advanced, streams)
+MODULES = (core, star, market, calendar, quality, advanced, streams, competition, refresh, forecast, words)
 
 
 def query_functions() -> dict:

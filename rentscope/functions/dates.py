@@ -11,7 +11,7 @@ DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def parse_date(text: Column | str) -> Column:
     """'YYYY-MM-DD' text as a date; NULL, other shapes and impossible days give NULL."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.when(col.rlike(DATE_TEXT_PATTERN), F.try_to_date(col, "yyyy-MM-dd"))
+    return F.when(col.rlike(DATE_TEXT_PATTERN), col.try_cast("date"))
 
 
 def first_of_month(date: Column | str) -> Column:

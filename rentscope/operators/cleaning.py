@@ -33,6 +33,13 @@ def first_in_file_order(df: DataFrame, key: str, order: str = DELIVERY) -> DataF
     return df.join(firsts, matched, "left_semi")
 
 
+def last_in_file_order(df: DataFrame, key: str, order: str = DELIVERY) -> DataFrame:
+    """One row per ``key``: the row that comes last in ``order``, kept like ``first_in_file_order``."""
+    lasts = df.groupBy(F.col(key).alias("_k")).agg(F.max(order).alias("_last"))
+    matched = (F.col(key).eqNullSafe(F.col("_k"))) & (F.col(order) == F.col("_last"))
+    return df.join(lasts, matched, "left_semi")
+
+
 def dedup_listings(raw: DataFrame) -> DataFrame:
     """First delivered row per listing id, with the price parsed to a double."""
     return first_in_file_order(raw, "id").withColumn("price", parse_money("price"))
@@ -98,10 +105,13 @@ def clean_listings(raw: DataFrame, quantile: float = R.PRICE_CAP_QUANTILE) -> Da
     Rows with a NULL price are dropped by the cap; zero and negative prices
     stay. The cap is a one-value scalar subquery, not a join.
     """
-    priced = dedup_listings(raw)
+    return trim_listings(dedup_listings(raw), quantile).drop(DELIVERY)
+
+
+def trim_listings(priced: DataFrame, quantile: float = R.PRICE_CAP_QUANTILE) -> DataFrame:
+    """``clean_listings`` for rows with parsed prices and one row per id."""
     cap = price_cap_stats(priced, quantile).select("price_cap").scalar()
-    kept = priced.where(F.col("price") <= cap)
-    return fill_listing_defaults(kept).drop(DELIVERY)
+    return fill_listing_defaults(priced.where(F.col("price") <= cap))
 
 
 def clean_calendar(raw: DataFrame) -> DataFrame:

@@ -10,14 +10,13 @@ from rentscope.operators import cleaning, metrics, quality, reports
 from rentscope.plans import etl
 from rentscope.plans.delivery import Delivery, conf_timestamp
 from rentscope.session import dataset_root, written
-from rentscope.sources.sinks import export_csv, read_csv_export, write_parquet
+from rentscope.sources.sinks import export_csv, read_csv_export
+from rentscope.sources.store import TableStore
 from rentscope.sources.tables import DELIVERY
 
 
 def _written(spark: SparkSession, df: DataFrame, data_dir: str, name: str) -> DataFrame:
-    path = f"{dataset_root(spark, data_dir)}/cleaned-only/{name}"
-    write_parquet(df, path)
-    return spark.read.parquet(path)
+    return TableStore(spark, f"{dataset_root(spark, data_dir)}/cleaned-only").replace(name, df)
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +82,11 @@ def rental_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.run_rental_etl(spark, data_dir)
 
 
+def csv_scrape_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole batch job over a folder of gzip CSV files per table, as scrapes are published."""
+    return etl.run_rental_etl(spark, data_dir, from_csv=True)
+
+
 def export_listings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the enriched listings as CSV and return the files read back."""
     path = f"{dataset_root(spark, data_dir)}/export/listings_csv"

@@ -9,8 +9,9 @@ from rentscope.functions import first_of_month
 from rentscope.operators import history, quality
 from rentscope.operators.cleaning import clean_calendar
 from rentscope.plans.delivery import Delivery
-from rentscope.session import dataset_root, ensure_checkpoint_dir
-from rentscope.sources.sinks import read_if_exists, register_table, write_parquet
+from rentscope.session import dataset_root
+from rentscope.sources.sinks import read_if_exists, register_table
+from rentscope.sources.store import TableStore
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,11 +31,11 @@ def calendar_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     Both outputs are written (replacing earlier output); returns the
     quarantine table.
     """
-    root = f"{dataset_root(spark, data_dir)}/ingest"
+    store = TableStore(spark, f"{dataset_root(spark, data_dir)}/ingest")
     valid, bad = quality.split_calendar(Delivery(spark, data_dir).raw_calendar)
-    write_parquet(clean_calendar(valid), f"{root}/calendar_valid")
-    write_parquet(bad, f"{root}/calendar_quarantine")
-    return spark.read.parquet(f"{root}/calendar_quarantine")
+    store.record({"calendar_valid": store.write("calendar_valid", clean_calendar(valid)),
+                  "calendar_quarantine": store.write("calendar_quarantine", bad)})
+    return store.table("calendar_quarantine")
 
 
 def unparseable_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,20 +45,19 @@ def unparseable_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_listings(spark: SparkSession, raw_listings: DataFrame, path: str,
                     name: str = "current_listings") -> DataFrame:
-    """Merge raw listing rows into the current-state table at ``path`` (latest scrape wins).
+    """Merge raw listing rows into the current-state table kept at ``path`` (latest scrape wins).
 
-    The merged table is checkpointed to the shared checkpoint folder before
-    it replaces the files it was read from. Merging rows already merged
-    changes nothing.
+    The merged table is written beside the one it was read from, which stays until the new one is
+    whole. Merging rows already merged changes nothing.
     """
-    ensure_checkpoint_dir(spark)
-    incoming = history.with_upsert_order(raw_listings)
-    current = read_if_exists(spark, path)
-    rows = incoming if current is None else current.unionByName(incoming)
-    merged = history.latest_per_id(rows).checkpoint()
-    write_parquet(merged, path)
-    register_table(spark, name, path)
-    return spark.read.parquet(path).drop(history.UPSERT_ORDER)
+    store = TableStore(spark, path)
+    rows = history.with_upsert_order(raw_listings)
+    if store.latest():
+        rows = store.table("listings").unionByName(rows)
+    version = store.write("listings", history.latest_per_id(rows))
+    store.record({"listings": version})
+    register_table(spark, name, store.folder(version))
+    return store.read(version).drop(history.UPSERT_ORDER)
 
 
 def listing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,13 @@ CALENDAR_COLUMNS = (
 )
 CALENDAR_REQUIRED = ("listing_id", "available")
 
+PAST_CALENDAR_COLUMNS = (
+    ("listing_id", T.LongType()),
+    ("date", T.StringType()),
+    ("available", T.StringType()),
+)
+PAST_CALENDAR_REQUIRED = ("listing_id", "date", "available")
+
 REVIEWS_COLUMNS = (
     ("listing_id", T.LongType()),
     ("id", T.LongType()),
@@ -81,6 +88,7 @@ HOLIDAYS_REQUIRED = ("date",)
 TABLES = {
     "listings": (LISTINGS_COLUMNS, LISTINGS_REQUIRED),
     "calendar": (CALENDAR_COLUMNS, CALENDAR_REQUIRED),
+    "past_calendar": (PAST_CALENDAR_COLUMNS, PAST_CALENDAR_REQUIRED),
     "reviews": (REVIEWS_COLUMNS, REVIEWS_REQUIRED),
     "neighbourhoods": (NEIGHBOURHOODS_COLUMNS, NEIGHBOURHOODS_REQUIRED),
     "holidays": (HOLIDAYS_COLUMNS, HOLIDAYS_REQUIRED),

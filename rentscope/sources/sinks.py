@@ -1,7 +1,13 @@
-"""Writers: Parquet outputs, catalog tables and the CSV export for BI tools."""
+"""Writers: Parquet outputs, catalog tables and the CSV export for BI tools.
+
+Replacing a catalog table writes a new folder and then moves the table there, so
+readers always find a whole table, and a result obtained earlier can still be read.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,16 +38,26 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> None:
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
 
 
-def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
-    """(Re)point catalog table ``name`` at files already written at ``path``."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source=fmt)
+def register_table(spark: SparkSession, name: str, path: str) -> None:
+    """Point catalog table ``name`` at the Parquet files already written at ``path``.
+
+    A table of the same columns moves in one step; only changed columns need a new table.
+    """
+    if spark.catalog.tableExists(name):
+        if spark.table(name).schema == spark.read.parquet(path).schema:
+            location = path.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+            return
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
 
 
 def replace_table(spark: SparkSession, df: DataFrame, name: str, path: str) -> DataFrame:
-    """Replace catalog table ``name`` with ``df``, stored as Parquet at ``path``."""
-    write_parquet(df, path)
-    register_table(spark, name, path)
+    """Replace catalog table ``name`` with ``df``, stored as Parquet in a new folder under ``path``."""
+    folder = f"{path}/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    register_table(spark, name, folder)
     return spark.table(name)
 
 

@@ -9,6 +9,7 @@ from rentscope.operators import reports
 from rentscope.plans import quality, star
 from rentscope.plans.delivery import Delivery
 from rentscope.session import dataset_root
+from rentscope.sources.store import TableStore
 from rentscope.sources.tables import read_raw
 from tests import oracle
 
@@ -26,8 +27,8 @@ def test_upsert_is_idempotent_and_independent_of_scrape_order(spark, data_root,
         quality.upsert_listings(spark, raw.where(F.col("last_scraped") == s), forward, "t_fwd")
     for s in reversed(scrapes):
         quality.upsert_listings(spark, raw.where(F.col("last_scraped") == s), backward, "t_bwd")
-    once = rows(spark.read.parquet(forward).drop("_upsert_order"))
-    assert once == rows(spark.read.parquet(backward).drop("_upsert_order"))
+    once = rows(TableStore(spark, forward).table("listings").drop("_upsert_order"))
+    assert once == rows(TableStore(spark, backward).table("listings").drop("_upsert_order"))
     again = quality.upsert_listings(spark, raw.where(F.col("last_scraped") == scrapes[-1]), forward, "t_fwd")
     assert rows(again) == once
     cols, expected = oracle.duckdb_rows((oracle.SQL_DIR / "listing_upsert.sql").read_text(), f"{data_root}/odd")
@@ -53,7 +54,7 @@ def test_history_appends_only_new_versions(spark, data_root, tmp_path):
 def test_quarantine_routes_every_row_once(spark, data_root, fresh_output):
     data = f"{data_root}/odd"
     bad = quality.calendar_quarantine(spark, data)
-    valid = spark.read.parquet(f"{dataset_root(spark, data)}/ingest/calendar_valid")
+    valid = TableStore(spark, f"{dataset_root(spark, data)}/ingest").table("calendar_valid")
     assert bad.count() + valid.count() == spark.read.parquet(f"{data}/calendar.parquet").count()
     assert set(r[0] for r in bad.select("reason").distinct().collect()) <= {"bad_date", "bad_available", "bad_price"}
     assert valid.where(F.col("date").isNull() | ~F.col("available").isin("t", "f")).count() == 0
