@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from rentscope.llm.words import numbered, stored, word_count
+from rentscope.llm.words import BLANK, WORD, numbered, stored, word_count
 from rentscope.session import written
 
 WEIGHTS = (5, 2, 1)
@@ -80,17 +80,19 @@ def apportion(cells: DataFrame, group: Column, weight: str, seats: str, order: S
             .select("_cell.*", "quota"))
 
 
-def mix_plan(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS, shards: int = SHARDS,
-             weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """One row per document: row, doc_id, size, source_size, target, taken (words, repeats counted).
+def seeded_place(seed: int, shards: int) -> dict[str, Column]:
+    """Where a document lies: its shard, and its place in the order of the shard."""
+    place = F.xxhash64(F.lit(seed), "doc_id")
+    return {"place": place, "shard": F.pmod(place, F.lit(shards))}
 
-    A NULL or empty text has size 0 and nothing taken. Only sizes are shuffled, and a source's
-    rows are spread over its shards. Same rows, same seed: same plan.
-    """
+
+def laid_out(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS, shards: int = SHARDS,
+             weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """One row per document: how many times its shard is taken whole (``rounds``), and how many of
+    its words the last, partial round takes (``again``)."""
     sized = written(numbered(docs.select("doc_id", "source", "text"), "row").select(
         "row", "doc_id", "source", word_count(F.col("text")).alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("place")).withColumn("shard", F.pmod("place", F.lit(shards))),
-        "document-sizes")
+        *[c.alias(name) for name, c in seeded_place(seed, shards).items()]), "document-sizes")
     cells = written(sized.groupBy("source", "shard").agg(F.sum("size").alias("shard_size")), "shard-sizes")
     targets = source_targets(cells.groupBy("source").agg(F.sum("shard_size").alias("source_size")),
                              weights, max_repeats)
@@ -101,31 +103,56 @@ def mix_plan(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS, sha
     plan = written(apportion(by_shard, F.struct("source"), "shard_size", "source_blocks", [F.col("shard")]).select(
         F.col("source").alias("_s"), F.col("shard").alias("_h"), "shard_size", "source_size", "target",
         F.least(F.col("quota") * block_words, F.col("shard_size") * max_repeats).alias("words")), "shard-quotas")
-    laid = W.partitionBy("source", "shard").orderBy("place", "doc_id", "size").rowsBetween(W.unboundedPreceding, -1)
+    laid = W.partitionBy("source", "shard").orderBy("place", "row").rowsBetween(W.unboundedPreceding, -1)
     lain = (sized.withColumn("start", F.coalesce(F.sum("size").over(laid), F.lit(0).cast("long")))
             .join(plan, F.col("source").eqNullSafe(F.col("_s")) & (F.col("shard") == F.col("_h"))))
     rounds = F.coalesce(F.expr("try_divide(words - words % shard_size, shard_size)").cast("long"), F.lit(0).cast("long"))
     rest = F.coalesce(F.expr("try_mod(words, shard_size)"), F.lit(0).cast("long"))
     again = F.greatest(F.lit(0).cast("long"), F.least(F.col("size"), rest - F.col("start")))
-    return lain.select("row", "doc_id", "size", "source_size", "target",
-                       (F.col("size") * rounds + again).alias("taken"))
+    return lain.select("row", "doc_id", "source", "shard", "place", "size", "source_size", "target",
+                       rounds.alias("rounds"), again.alias("again"))
+
+
+def mix_plan(docs: DataFrame, **options) -> DataFrame:
+    """One row per document: row, doc_id, size, source_size, target, taken (words, repeats counted).
+
+    A NULL or empty text has size 0 and nothing taken. Only sizes are shuffled, and a source's
+    rows are spread over its shards. Same rows, same seed: same plan. Options are those of ``laid_out``.
+    """
+    return laid_out(docs, **options).select("row", "doc_id", "size", "source_size", "target",
+                                            (F.col("size") * F.col("rounds") + F.col("again")).alias("taken"))
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, seed: int = 0, shards: int = SHARDS, **options) -> DataFrame:
     """The documents of the mix, all columns of ``docs``: repeated as often as the plan says.
 
-    A document that the plan takes in part appears with the words taken, blanks between them kept.
+    The plan comes down to one row per source and shard: how often the shard is taken whole, and
+    the last document of its partial round, which all before it join once more. So each document
+    is decided where it lies, and no text is shuffled. The last document may appear with only the
+    words taken, blanks between them kept.
     """
     docs = stored(docs)
-    plan = written(mix_plan(docs, **options).where("taken > 0").select(
-        F.col("row").alias("_row"), F.col("size").alias("_size"), F.col("taken").alias("_taken")), "mix-plan")
-    whole = F.array_repeat(F.col("_size"), F.expr("_taken div _size").cast("int"))
-    part = F.expr("IF(_taken % _size > 0, array(_taken % _size), array())")
-    copies = numbered(docs, "_row").join(plan, "_row").withColumn("_words", F.explode(F.concat(whole, part)))
-    cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0)),
-                               F.lit(1), F.col("_words").cast("int")), "")
-    kept = {"text": F.when(F.col("_words") == F.col("_size"), F.col("text")).otherwise(cut)}
-    if "n_chars" in docs.columns:
-        kept["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-    result = copies.withColumn("text", kept.pop("text"))
-    return result.withColumns(kept).select(*docs.columns)
+    taken = laid_out(docs, seed=seed, shards=shards, **options)
+    last = F.when(F.col("again") > 0, F.struct("place", "row"))
+    plan = written(taken.groupBy("source", "shard").agg(
+        F.max("rounds").alias("rounds"), F.max(last).alias("last"), F.max_by("again", last).alias("words")), "mix-plan")
+
+    own = numbered(docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "source", "text"), "row")
+    own = own.withColumns(seeded_place(seed, shards))
+    own = own.withColumn("at", F.struct("place", "row")).select("doc", "source", "text", "shard", "at")
+    plan = plan.select(F.col("source").alias("of"), F.col("shard").alias("part"), "rounds", "last", "words")
+    joined = own.join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("shard") == F.col("part")))
+    # NULL stands for a whole copy, a number for the first words of the text.
+    once_more = F.when(F.col("at") < F.col("last"), F.array(F.lit(None).cast("long"))).when(
+        F.col("at") == F.col("last"), F.array("words")).otherwise(F.array().cast("array<bigint>"))
+    whole = F.array_repeat(F.lit(None).cast("long"), F.col("rounds").cast("int"))
+    copies = joined.where(F.col("text").rlike(WORD)).withColumn("cut", F.explode(F.concat(whole, once_more)))
+    part = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(BLANK + "*" + WORD), F.lit(0)),
+                                F.lit(1), F.col("cut").cast("int")), "")
+    text = F.when(F.col("cut").isNull() | (F.col("cut") >= word_count(F.col("text"))), F.col("text")).otherwise(part)
+    columns = {name: F.col("doc")[name] for name in docs.columns}
+    result = copies.withColumn("text", text)
+    columns["text"] = F.col("text")
+    if "n_chars" in columns:
+        columns["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return result.select(*[c.alias(name) for name, c in columns.items()])

@@ -22,7 +22,8 @@ REMEMBERED_WORDS = 600_000
 # Text that is split into words at a time; a longer text is one slice.
 SLICE_BYTES = 8 << 20
 
-LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
+# Without the dotted capital I, whose lower case is two characters, the second one a mark.
+LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
 PROBE = "Straße, ÉTÉ. a-b; Words:\n\twords... don't?! 12"
 
 

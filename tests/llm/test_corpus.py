@@ -11,6 +11,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rentscope.llm import (exact_dedup, line_dedup, mixing, packing, quality, simhash, token_files, url_filter, warc,
@@ -151,6 +152,13 @@ def test_mix_meets_targets(docs, rows, empty):
     assert sorted(map(tuple, plan), key=str) == sorted(map(tuple, mixing.mix_plan(docs).collect()), key=str)
     mixed = mixing.mixed_documents(docs).collect()
     assert sum(len(WORD.findall(r.text)) for r in mixed) == sum(taken.values())
+    per_document = Counter()
+    for row in mixed:
+        per_document[row.doc_id] += len(WORD.findall(row.text))
+    planned = Counter()
+    for row in plan:
+        planned[row.doc_id] += row.taken
+    assert per_document == +planned and mixing.mixed_documents(docs).columns == docs.columns
     assert mixing.mix_plan(empty).count() == 0
 
 
@@ -163,6 +171,17 @@ def test_quotas_go_to_the_highest_quotients(spark):
     assert {r.name: r.quota for r in found} == {k: Counter(q[1] for q in quotients)[k] for k in weights}
 
 
+def test_token_ids_equal_the_library_on_awkward_words():
+    """Made-up words of all Latin letters, marks, punctuation and blanks."""
+    encoder, rng = WordEncoder(open(VOCABULARY, encoding="utf-8").read()), random.Random(1)
+    letters = [chr(code) for code in range(0x41, 0x250) if chr(code).isalpha()]
+    others = [*map(chr, range(0x21, 0x41)), *map(chr, range(0x300, 0x310)), *"`{|}~’…«»¿ºªµ漢😀", " ", "\u00a0", "\t"]
+    texts = letters + [letter + "," for letter in letters] + ["\u0130.", "TAR\u0130H\u0130,"]
+    texts += ["".join(rng.choice(rng.choice((letters, letters, others))) for _ in range(8)) for _ in range(20_000)]
+    found = encoder.encode(pa.array(texts)).to_pylist()
+    assert found == [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_token_files_hold_every_text(spark, docs, rows, empty, tmp_path):
     encoder = WordEncoder(open(VOCABULARY, encoding="utf-8").read())
     token_files.write_token_files(docs, str(tmp_path / "ids"), VOCABULARY, 1)
