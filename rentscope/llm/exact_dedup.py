@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.llm.words import numbered, stored
+from rentscope.llm.words import numbered, stored, without_rows
 from rentscope.session import written
 
 BLOCK_CHARS = 4096
@@ -88,5 +88,5 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, without all but one of equal texts."""
     docs = stored(docs)
-    dropped = written(duplicate_groups(docs).where("NOT kept").select(F.col("row").alias("_row")), "dropped")
-    return numbered(docs, "_row").join(dropped, "_row", "left_anti").drop("_row")
+    dropped = written(duplicate_groups(docs).where("NOT kept").select("row"), "dropped")
+    return without_rows(docs, dropped)

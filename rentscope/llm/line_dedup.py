@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.llm.tokens import Remembered, texts_of
-from rentscope.llm.words import numbered
+from rentscope.llm.words import numbered, stored
 from rentscope.session import written
 
 SIMILARITY = 0.8
@@ -251,10 +251,13 @@ def line_report(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs``, all columns, with repeated lines taken out of ``text``; a NULL text stays NULL."""
-    source = numbered(docs, "_row")
-    gone = written(repeated_lines(source.select(F.col("_row").alias("row"), "text"), similarity), "removed-lines")
-    places = written(gone.groupBy(F.col("row").alias("_row")).agg(F.collect_set("place").alias("_gone")), "removed")
-    kept = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_gone", i))
-    return (source.join(places, "_row", "left")
-            .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-            .select(*docs.columns))
+    docs = stored(docs)
+    source = numbered(docs.select(F.struct(*docs.columns).alias("doc"), "text"), "row")
+    gone = written(repeated_lines(source.select("row", "text"), similarity), "removed-lines")
+    places = written(gone.groupBy("row").agg(F.collect_set("place").alias("gone")), "removed")
+    split = source.join(places, "row", "left").withColumn("lines", F.split("text", "\n"))
+    # Places are taken away as a set: looking each line up in a list would take the square of a long text.
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    kept = F.array_join(F.transform(left, lambda place: F.get("lines", place)), "\n")
+    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept)
+    return split.select(*[(text if name == "text" else F.col("doc")[name]).alias(name) for name in docs.columns])

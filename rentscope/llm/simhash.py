@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.llm.tokens import texts_of
-from rentscope.llm.words import numbered, stored
+from rentscope.llm.words import numbered, stored, without_rows
 from rentscope.operators.components import connected_components
 from rentscope.session import written
 
@@ -180,5 +180,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     """The rows of ``docs``, all columns unchanged, with one document of each group left."""
     docs = stored(docs)
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    dropped = written(groups.where("row <> keep_row").select(F.col("row").alias("_row")), "dropped")
-    return numbered(docs, "_row").join(dropped, "_row", "left_anti").drop("_row")
+    dropped = written(groups.where("row <> keep_row").select("row"), "dropped")
+    return without_rows(docs, dropped)

@@ -57,3 +57,12 @@ def numbered(docs: DataFrame, name: str) -> DataFrame:
                      "file-starts")
     return (placed.join(F.broadcast(starts), "_file").withColumn(name, F.col("_start") + F.col("_at"))
             .drop("_file", "_at", "_start"))
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` less the row numbers in ``dropped`` (row), all columns unchanged.
+
+    The caller's columns travel in one struct, so none can clash with a helper column.
+    """
+    own = numbered(docs.select(F.struct(*docs.columns).alias("doc")), "row")
+    return own.join(dropped, "row", "left_anti").select("doc.*")
