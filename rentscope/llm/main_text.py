@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -28,6 +28,9 @@ MARKUP = re.compile(
     rf"|<(/?)([a-z][\w:-]*){ATTRIBUTES}>"
     rf"|<(?:svg|select|button){NAME_END}[^>]*\Z"
     r"|<[/!?a-z][^>]*>", re.I | re.S)
+# What takes the unclosed rest of a page without any ">".
+OPENING = re.compile(
+    rf"<!--|<(?:script|style|noscript|template|textarea|iframe|title|svg|select|button){NAME_END}", re.I)
 # Controls and drawings are skipped with their content, but only up to an end tag of their own.
 SKIPPED = set("svg select button".split())
 SKIPPED_TAG = re.compile(
@@ -69,7 +72,7 @@ NEIGHBOURS, SIBLINGS = 0.3, 0.7
 
 
 class Element:
-    __slots__ = ("name", "weight", "named", "sure", "holds_article", "parent")
+    __slots__ = ("name", "weight", "named", "sure", "holds_article", "parent", "in_article", "in_main", "told")
 
     def __init__(self, name: str, attributes: str, parent: Element | None):
         self.name, self.parent, self.holds_article, self.named = name, parent, False, False
@@ -81,19 +84,35 @@ class Element:
         elif words & CONTENT_NAMES and not self.weight:
             self.weight = CONTENT_NAME
         self.sure = self.weight <= BOILERPLATE_NAME
+        within_article, within_main = (parent.in_article, parent.in_main) if parent else (False, False)
+        self.in_article, self.in_main = within_article or name == "article", within_main or name == "main"
+        self.told: tuple[float | None, float] | None = None
         if name in ("article", "main") and not self.sure:
-            while parent:
+            # Above an element that holds an article, all do.
+            while parent and not parent.holds_article:
                 parent.holds_article, parent = True, parent.parent
-            if self.parent and any(x.name == "article" for x in around(self.parent)):
+            if within_article:
                 self.weight = 0.0
-        if name == "header" and not self.sure and any(x.name in ("article", "main") for x in around(self.parent)):
+        if name == "header" and not self.sure and (within_article or within_main):
             self.weight = HEADER_IN_ARTICLE
 
 
-def around(element: Element | None) -> Iterator[Element]:
-    while element:
-        yield element
+def surroundings(element: Element | None) -> tuple[float | None, float]:
+    """Weights of the innermost sure element around a place, if any, and of the innermost telling one.
+
+    Asked once the page has been read. Answers are kept, so deep pages are climbed only once.
+    """
+    path = []
+    while element and not element.told:
+        path.append(element)
         element = element.parent
+    told = element.told if element else (None, 0.0)
+    for element in reversed(path):
+        # A named wrapper around the whole article says nothing about the article itself.
+        if element.weight and not (element.named and element.holds_article):
+            told = (element.weight if element.sure else told[0], element.weight)
+        element.told = told
+    return told
 
 
 def skipped_parts(page: str) -> dict[int, int]:
@@ -118,11 +137,19 @@ def skipped_parts(page: str) -> dict[int, int]:
     return ends
 
 
+def left_open(found: re.Match) -> bool:
+    """Whether a comment or plain-character element ended with the text searched, not with its own end."""
+    text = found[0]
+    if text.startswith("<!--"):
+        return not text.endswith("-->") or len(text) < 7
+    return bool(found[1]) and not re.search(rf"</{found[1]}\s*>\Z", text, re.I)
+
+
 def text_blocks(page: str) -> list[tuple[str, int, Element | None]]:
     """(text, characters in links, innermost element) of each block with text, in page order."""
     blocks, pieces, in_link = [], [], 0
     inside: Element | None = None
-    links = 0
+    links, opened = 0, Counter()
 
     def flush() -> None:
         nonlocal pieces, links
@@ -133,17 +160,24 @@ def text_blocks(page: str) -> list[tuple[str, int, Element | None]]:
 
     def leave(name: str) -> None:
         nonlocal inside
-        at = next((x for x in around(inside) if x.name == name), None)
-        if at:
-            inside = at.parent
-
-    last, skipped = 0, skipped_parts(page)
-    while found := MARKUP.search(page, last):
+        left = "" if opened[name] else name
+        while left != name:
+            left = inside.name
+            opened[left] -= 1
+            inside = inside.parent
+
+    # No tag can end behind the last ">", so none is looked for there.
+    end = page.rfind(">") + 1
+    last, skipped = 0, skipped_parts(page[:end])
+    while found := MARKUP.search(page, last, end):
         if found.start() > last:
             pieces.append(page[last:found.start()])
             if in_link:
                 links += found.start() - last
         last = skipped.get(found.start(), found.end())
+        if last == end and left_open(found):
+            last = len(page)
+            break
         name = (found[3] or "").lower()
         if not name or name in SKIPPED:
             continue
@@ -161,17 +195,19 @@ def text_blocks(page: str) -> list[tuple[str, int, Element | None]]:
             if name in SELF_ENDING and inside and inside.name == name:
                 leave(name)
             inside = Element(name, found[4], inside)
-    pieces.append(page[last:])
+            opened[name] += 1
+    rest = OPENING.search(page, last)
+    if rest and in_link:
+        links += rest.start() - last
+    pieces.append(page[last:rest.start()] if rest else page[last:])
     flush()
     return blocks
 
 
 def content_score(text: str, links: int, inside: Element | None) -> float:
     """The classifier's weight for content (positive) against boilerplate (negative)."""
-    # A named wrapper around the whole article says nothing about the article itself.
-    telling = [x for x in around(inside) if x.weight and not (x.named and x.holds_article)]
-    sure = next((x.weight for x in telling if x.sure), None)
-    place = sure if sure is not None else telling[0].weight if telling else 0.0
+    sure, nearest = surroundings(inside)
+    place = nearest if sure is None else sure
     size = LONG_TEXT if len(text) >= 80 else SHORT_TEXT if len(text) < 25 else 0.0
     return START + place + size + LINK_SHARE * min(1.0, links / len(text))
 

@@ -7,6 +7,7 @@ whose names clash with those the operators use.
 import os
 import random
 import re
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -241,6 +242,15 @@ PAGE = """<html><body class="has-sidebar"><header class="top"><h1>Site</h1></hea
 </article></section></div><form>Subscribe</form><footer>&copy; Us</footer></body></html>"""
 
 
+@pytest.mark.parametrize("part", ["<a ", "<div>x", "<article>y", "<header>z", "<button ", "<!-- >", '<a "', "<", "<svg>"])
+def test_awkward_pages_are_read_in_one_go(part):
+    """A made-up megabyte of tags that never end takes seconds, not hours."""
+    began = time.process_time()
+    main_text(part * (1_000_000 // len(part)))
+    main_text("<div>" * 100_000 + (part + "</p>") * 50_000)
+    assert time.process_time() - began < 20
+
+
 def test_main_text():
     assert main_text(PAGE) == (
         "A & B\nThe first paragraph of a made-up story, with a link in it and some more words.\nShort one.\n"
