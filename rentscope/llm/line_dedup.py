@@ -3,7 +3,7 @@
 A line is the set of its words. Words are ordered by rarity over the whole
 corpus; two lines with Jaccard similarity ``t`` must then share one of their
 first ``n - ceil(t n) + 1`` words, so only these are joined. The lengths of the
-lines, the places of the shared word and a 64-bit parity sketch of each line rule
+lines, the places of the shared word and a 128-bit parity sketch of each line rule
 out nearly all other pairs, and the true similarity of what remains is computed
 from the text. A line goes when an earlier line of the corpus (in stored order)
 is that similar; the first of its kind stays.
@@ -16,7 +16,6 @@ settles nearly all variants of a line that occurs very often without pairing the
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
@@ -25,44 +24,49 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.llm.tokens import Remembered, texts_of
+from rentscope.llm.tokens import text_slices
 from rentscope.llm.words import numbered, stored
 from rentscope.session import written
 
 SIMILARITY = 0.8
 BUCKETS = 1 << 16
 WORD_PARTS = 3
-WIDE = [f"sketch{i}" for i in range(16)]
-# A text has less than 2 GB, so fewer lines than this many bits can count.
-PLACE_BITS = 31
+SKETCH = ["sketch0", "sketch1"]
+WIDE = [f"wide{i}" for i in range(16)]
 MIN_HASHES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
-LINES = ("row long, place int, line long, size int, k1 long, k2 long, sketch long, alike array<long>, "
-         "prefix array<long>")
+LINES = ("row long, place int, line long, size int, k1 long, k2 long, sketch0 long, sketch1 long, "
+         "alike array<long>, prefix array<long>")
 
 
-def word_rarity(docs: DataFrame) -> np.ndarray:
-    """Rank of each 16-bit hash value by the number of words that have it, rarest first."""
+def word_rarity(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """Rank of each 16-bit hash value by the number of words that have it, rarest first.
+
+    Also returns how many bits count the lines of any one text.
+    """
     def counted(batches: Iterator) -> Iterator:
         import pyarrow as pa
-        import xxhash
-
-        total = np.zeros(BUCKETS, "i8")
-        for _, texts in texts_of(batches):
-            found = Counter()
-            for text in texts:
-                found.update((text or "").encode().split())
-            buckets = np.fromiter((xxhash.xxh64_intdigest(word) >> 48 for word in found), "i8", len(found))
-            np.add.at(total, buckets, np.fromiter(found.values(), "i8", len(found)))
+        import pyarrow.compute as pc
+
+        total, longest = np.zeros(BUCKETS, "i8"), 0
+        for _, texts in text_slices(batches):
+            longest = max(longest, pc.max(pc.count_substring(texts, "\n")).as_py() + 1)
+            found = pc.ascii_split_whitespace(texts).flatten().value_counts()
+            buckets = (word_hashes(found.field("values")) >> np.uint64(48)).astype("i8")
+            np.add.at(total, buckets, found.field("counts").to_numpy())
         used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array([*used, BUCKETS], pa.int64()), pa.array([*total[used], longest])],
+                                         ["bucket", "n"])
 
-    counts = np.zeros(BUCKETS, "i8")
+    counts, longest = np.zeros(BUCKETS, "i8"), 0
     for row in (docs.select("text").mapInArrow(counted, "bucket long, n long")
-                .groupBy("bucket").agg(F.sum("n").alias("n")).collect()):
-        counts[row.bucket] = row.n
-    rank = np.empty(BUCKETS, "i8")
+                .groupBy("bucket").agg(F.sum("n").alias("n"), F.max("n").alias("most")).collect()):
+        if row.bucket == BUCKETS:
+            longest = row.most
+        else:
+            counts[row.bucket] = row.n
+    rank = np.empty(BUCKETS, "u8")
     rank[np.argsort(counts, kind="stable")] = np.arange(BUCKETS)
-    return rank
+    return rank, int(longest).bit_length()
 
 
 def needed(size: np.ndarray | int, similarity: float):
@@ -70,65 +74,100 @@ def needed(size: np.ndarray | int, similarity: float):
     return np.ceil(similarity * size - 1e-9)
 
 
-def word_coder(rank: np.ndarray) -> Remembered:
-    """From a word to its number in 8 bytes; lower numbers for rarer words."""
+def word_hashes(words) -> np.ndarray:
+    """XXH64 of each word of an Arrow array."""
     import xxhash
 
-    order = [int(x) << 48 for x in rank]
-    return Remembered(lambda word: (order[(h := xxhash.xxh64_intdigest(word)) >> 48] | h & 0xFFFFFFFFFFFF)
-                      .to_bytes(8, "little"))
+    return np.fromiter(map(xxhash.xxh64_intdigest, words.to_pylist()), "u8", len(words))
+
+
+def word_sets(lines, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words of an Arrow array of lines: line index and number, both ascending.
+
+    Lower numbers are rarer words. Each distinct word of ``lines`` is hashed once.
+    """
+    import pyarrow.compute as pc
+
+    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(lines))
+    words = split.flatten().dictionary_encode()
+    hashes = word_hashes(words.dictionary)
+    codes = rank[hashes >> np.uint64(48)] << np.uint64(48) | hashes & np.uint64(0xFFFFFFFFFFFF)
+    order = np.argsort(codes)
+    place = np.empty(len(order), "i8")
+    place[order] = np.arange(len(order))
+    line = np.repeat(np.arange(len(lines)), pc.list_value_length(split).to_numpy())
+    # A line without words splits into one empty string.
+    filled = pc.binary_length(words.dictionary).to_numpy()[words.indices.to_numpy()] > 0
+    both = np.sort((line << 32 | place[words.indices.to_numpy()])[filled])
+    both = both[np.diff(both, prepend=-1) != 0]
+    return both >> 32, codes[order][both & 0xFFFFFFFF]
+
+
+def sketches(words: np.ndarray, starts: np.ndarray, longs: int) -> list[np.ndarray]:
+    """Parity sketch, as so many longs, of each run of ``words`` that begins at ``starts``.
+
+    Each word flips one bit, so two sketches never differ in more bits than the lines differ in words.
+    """
+    bit = words % np.uint64(64 * longs)
+    flips, part = np.uint64(1) << (bit & np.uint64(63)), bit >> np.uint64(6)
+    return [np.bitwise_xor.reduceat(np.where(part == np.uint64(i), flips, np.uint64(0)), starts).view("i8")
+            for i in range(longs)]
 
 
-def word_set(line: bytes, code: Remembered) -> np.ndarray:
-    """The numbers of a line's distinct words, ascending."""
-    return np.sort(np.frombuffer(b"".join(map(code.__getitem__, set(line.split()))), "<u8"))
+def mixed(words: np.ndarray, seed: int) -> np.ndarray:
+    """The words' numbers scattered over 64 bits, so that sums of them tell sets apart."""
+    words = (words ^ np.uint64(seed)) * np.uint64(MIN_HASHES[0])
+    words = (words ^ words >> np.uint64(32)) * np.uint64(MIN_HASHES[1])
+    return words ^ words >> np.uint64(29)
 
 
-def line_figures(docs: DataFrame, rank: Broadcast, similarity: float) -> DataFrame:
+def line_figures(docs: DataFrame, rank: Broadcast, place_bits: int, similarity: float) -> DataFrame:
     """One row per line with a word: place, exact key, sketch, min-hashes and the words to join on.
 
-    Lines are numbered by row and place, whichever task reads them. Each word flips one bit of the
-    sketch, so two sketches never differ in more bits than the lines differ in words.
+    Lines are numbered by row and place, whichever task reads them.
     """
     def split(batches: Iterator) -> Iterator:
         import pyarrow as pa
-        import xxhash
-
-        code = word_coder(rank.value)
-        for rows, texts in texts_of(batches):
-            out, sets = [], []
-            for row, text in zip(rows.column("row").to_pylist(), texts):
-                for place, line in enumerate((text or "").encode().split(b"\n")):
-                    if len(words := word_set(line, code)):
-                        first = words[:len(words) - int(needed(len(words), similarity)) + 1]
-                        out.append((row, place, row << PLACE_BITS | place, len(words), xxhash.xxh64_intdigest(words),
-                                    xxhash.xxh64_intdigest(words, 1), first))
-                        sets.append(words)
-            if out:
-                row, place, line, size, k1, k2, first = zip(*out)
-                words, starts = np.concatenate(sets), np.cumsum((0, *size[:-1]))
-                sketch = np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint64(63)), starts)
-                alike = np.stack([np.minimum.reduceat(words * np.uint64(m), starts) for m in MIN_HASHES], 1)
-                ends = np.cumsum([0, *map(len, first)])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row, pa.int64()), pa.array(place, pa.int32()), pa.array(line, pa.int64()),
-                     pa.array(size, pa.int32()), pa.array(np.array(k1, "u8").view("i8")),
-                     pa.array(np.array(k2, "u8").view("i8")), pa.array(sketch.view("i8")),
-                     pa.ListArray.from_arrays(np.arange(0, alike.size + 1, len(MIN_HASHES), "i4"),
-                                              alike.ravel().view("i8")),
-                     pa.ListArray.from_arrays(ends.astype("i4"), np.concatenate(first).view("i8"))],
-                    [c.split()[0] for c in LINES.split(", ")])
+        import pyarrow.compute as pc
+
+        for rows, texts in text_slices(batches):
+            lines = pc.split_pattern(texts, "\n")
+            counts = pc.list_value_length(lines).to_numpy()
+            row = np.repeat(rows.column("row").to_numpy(), counts)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+            line, words = word_sets(lines.flatten(), rank.value)
+            if not len(line):
+                continue
+            starts = np.flatnonzero(np.diff(line, prepend=-1))
+            size = np.diff(starts, append=len(line))
+            row, place = row[line[starts]], place[line[starts]]
+            first = size - needed(size, similarity).astype("i8") + 1
+            prefix = words[np.arange(len(words)) - np.repeat(starts, size) < np.repeat(first, size)]
+            alike = np.stack([np.minimum.reduceat(words * np.uint64(m), starts) for m in MIN_HASHES], 1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row), pa.array(place.astype("i4")), pa.array(row << place_bits | place),
+                 pa.array(size.astype("i4")),
+                 *(pa.array(np.add.reduceat(mixed(words, seed), starts).view("i8")) for seed in (1, 2)),
+                 *map(pa.array, sketches(words, starts, len(SKETCH))),
+                 pa.ListArray.from_arrays(np.arange(0, alike.size + 1, len(MIN_HASHES), "i4"),
+                                          alike.ravel().view("i8")),
+                 pa.ListArray.from_arrays(np.cumsum([0, *first]).astype("i4"), prefix.view("i8"))],
+                [c.split()[0] for c in LINES.split(", ")])
 
     return written(docs.select("row", "text").mapInArrow(split, LINES), "line-figures")
 
 
+def differing(names: list[str]) -> Column:
+    """Bits in which the sketches of lines ``a`` and ``b`` differ."""
+    return sum((F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in names), F.lit(0))
+
+
 def may_match(similarity: float) -> Column:
     """Length and sketch filters for lines ``a`` and ``b``."""
     sizes = F.col("a.size") + F.col("b.size")
     return ((F.col("a.size") >= F.lit(similarity) * F.col("b.size") - 1e-9)
             & (F.col("b.size") >= F.lit(similarity) * F.col("a.size") - 1e-9)
-            & (F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))
-               <= sizes - 2 * common_words(sizes, similarity)))
+            & (differing(SKETCH) <= sizes - 2 * common_words(sizes, similarity)))
 
 
 def common_words(sizes: Column, similarity: float) -> Column:
@@ -149,33 +188,30 @@ def similar_lines(pairs: DataFrame, lines: DataFrame, docs: DataFrame, rank: Bro
 
     def worded(batches: Iterator) -> Iterator:
         import pyarrow as pa
-
-        code = word_coder(rank.value)
-        for rows, texts in texts_of(batches):
-            names, sets, sketches = [], [], []
-            for wanted, text in zip(rows.column("wanted").to_pylist(), texts):
-                split = text.encode().split(b"\n")
-                for at in wanted:
-                    names.append(at["line"])
-                    words = word_set(split[at["place"]], code)
-                    sets.append(words.tobytes())
-                    odd = np.bincount((words % (64 * len(WIDE))).astype("i8"), minlength=64 * len(WIDE)) & 1
-                    sketches.append(np.packbits(odd.astype("u1")).view("i8"))
-            if names:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(names, pa.int64()), pa.array([len(x) // 8 for x in sets], pa.int32()),
-                     pa.array(sets, pa.binary()), *map(pa.array, np.stack(sketches, 1))],
-                    ["line", "size", "words", *WIDE])
+        import pyarrow.compute as pc
+
+        for rows, texts in text_slices(batches):
+            lines, wanted = pc.split_pattern(texts, "\n"), rows.column("wanted")
+            first = np.repeat(lines.offsets.to_numpy()[:-1], pc.list_value_length(wanted).to_numpy())
+            wanted = wanted.flatten()
+            line, words = word_sets(lines.flatten().take(pa.array(first + wanted.field("place").to_numpy())), rank.value)
+            starts = np.flatnonzero(np.diff(line, prepend=-1))
+            ends = np.append(starts, len(line))
+            yield pa.RecordBatch.from_arrays(
+                [wanted.field("line"), pa.array(np.diff(ends).astype("i4")),
+                 pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer((ends * 8).astype("i4")),
+                                                                  pa.py_buffer(words)]),
+                 *map(pa.array, sketches(words, starts, len(WIDE)))],
+                ["line", "size", "words", *WIDE])
 
     schema = "line long, size int, words binary, " + ", ".join(f"{c} long" for c in WIDE)
     known = written(docs.join(wanted, "row").select("text", "wanted").mapInArrow(worded, schema), "line-words")
-    # A wider sketch rules out long lines, for which 64 bits are too few, before any words are shuffled.
-    sketches, words = known.drop("words"), known.select("line", "words")
+    # A wider sketch rules out long lines, for which the first is too small, before any words are shuffled.
+    wide, words = known.drop("words"), known.select("line", "words")
     sizes = F.col("a.size") + F.col("b.size")
-    differing = sum((F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in WIDE), F.lit(0))
-    pairs = written(pairs.alias("p").join(sketches.alias("a"), F.col("p.line") == F.col("a.line"))
-                    .join(sketches.alias("b"), F.col("p.earlier") == F.col("b.line"))
-                    .where(differing <= sizes - 2 * common_words(sizes, similarity)).select("p.*"), "close-pairs")
+    pairs = written(pairs.alias("p").join(wide.alias("a"), F.col("p.line") == F.col("a.line"))
+                    .join(wide.alias("b"), F.col("p.earlier") == F.col("b.line"))
+                    .where(differing(WIDE) <= sizes - 2 * common_words(sizes, similarity)).select("p.*"), "close-pairs")
     later = pairs.join(words, "line").select(
         F.col("earlier").alias("line"), F.col("line").alias("later"), F.col("words").alias("other"))
 
@@ -200,16 +236,17 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
 
     A line without words never repeats another. ``place`` counts a text's lines from 0.
     """
-    rank = docs.sparkSession.sparkContext.broadcast(word_rarity(docs))
-    lines = line_figures(docs, rank, similarity)
+    rank, place_bits = word_rarity(docs)
+    rank = docs.sparkSession.sparkContext.broadcast(rank)
+    lines = line_figures(docs, rank, place_bits, similarity)
     firsts = written(lines.groupBy("k1", "k2").agg(F.min("line").alias("line")).select("line"), "first-lines")
     # Shorter lines are similar only to lines with the same words, which are gone already.
     distinct = written(lines.join(firsts, "line", "left_semi").where(
         F.col("size") >= int(np.ceil(similarity / (1 - similarity) - 1e-9)))
-        .select("line", "size", "sketch", "alike", "prefix"), "distinct-lines")
+        .select("line", "size", *SKETCH, "alike", "prefix"), "distinct-lines")
 
-    alike = distinct.select("line", "size", "sketch", F.posexplode("alike").alias("hash", "value"))
-    earliest = alike.groupBy("hash", "value").agg(F.min(F.struct("line", "size", "sketch")).alias("b")).select(
+    alike = distinct.select("line", "size", *SKETCH, F.posexplode("alike").alias("hash", "value"))
+    earliest = alike.groupBy("hash", "value").agg(F.min(F.struct("line", "size", *SKETCH)).alias("b")).select(
         "hash", "value", "b.*")
     led = (alike.alias("a").join(earliest.alias("b"), ["hash", "value"])
            .where((F.col("b.line") < F.col("a.line")) & may_match(similarity))
@@ -217,7 +254,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     settled = similar_lines(led, lines, docs, rank, similarity)
 
     def entries(lines: DataFrame, part: int) -> DataFrame:
-        return lines.select("line", "size", "sketch", F.posexplode("prefix").alias("at", "word")).where(
+        return lines.select("line", "size", *SKETCH, F.posexplode("prefix").alias("at", "word")).where(
             F.pmod("word", F.lit(WORD_PARTS)) == part)
 
     def sharing(part: int) -> DataFrame:

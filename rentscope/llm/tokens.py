@@ -134,3 +134,18 @@ def texts_of(batches: Iterator) -> Iterator[tuple]:
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
             yield part, part.column("text").to_pylist()
+
+
+def text_slices(batches: Iterator) -> Iterator[tuple]:
+    """(rows, texts) of Arrow batches with a column ``text``, in slices of bounded size; NULL texts are empty.
+
+    Only a text that is longer by itself makes a larger slice.
+    """
+    import pyarrow.compute as pc
+
+    for batch in batches:
+        texts = batch.column("text").fill_null("")
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype="i8")
+        cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1))
+        for at, end in zip(cuts, [*cuts[1:], batch.num_rows]):
+            yield batch.slice(at, end - at), texts.slice(at, end - at)
