@@ -33,6 +33,9 @@ BUCKETS = 1 << 16
 WORD_PARTS = 3
 SKETCH = ["sketch0", "sketch1"]
 WIDE = [f"wide{i}" for i in range(16)]
+# Masks that keep the first 0 to 8 bytes of a little-endian integer.
+FIRST_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], "u8")
+LONG_WORD = 64
 MIN_HASHES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 LINES = ("row long, place int, line long, size int, k1 long, k2 long, sketch0 long, sketch1 long, "
          "alike array<long>, prefix array<long>")
@@ -50,9 +53,8 @@ def word_rarity(docs: DataFrame) -> tuple[np.ndarray, int]:
         total, longest = np.zeros(BUCKETS, "i8"), 0
         for _, texts in text_slices(batches):
             longest = max(longest, pc.max(pc.count_substring(texts, "\n")).as_py() + 1)
-            found = pc.ascii_split_whitespace(texts).flatten().value_counts()
-            buckets = (word_hashes(found.field("values")) >> np.uint64(48)).astype("i8")
-            np.add.at(total, buckets, found.field("counts").to_numpy())
+            hashes = word_hashes(pc.ascii_split_whitespace(texts).flatten())
+            total += np.bincount((hashes >> np.uint64(48)).astype("i8"), minlength=BUCKETS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array([*used, BUCKETS], pa.int64()), pa.array([*total[used], longest])],
                                          ["bucket", "n"])
@@ -75,32 +77,50 @@ def needed(size: np.ndarray | int, similarity: float):
 
 
 def word_hashes(words) -> np.ndarray:
-    """XXH64 of each word of an Arrow array."""
+    """A 64-bit hash of each word of an Arrow array, eight bytes of all words at a time.
+
+    Words over ``LONG_WORD`` bytes are hashed one by one.
+    """
     import xxhash
 
-    return np.fromiter(map(xxhash.xxh64_intdigest, words.to_pylist()), "u8", len(words))
+    ends = np.frombuffer(words.buffers()[1], "i4")[words.offset:words.offset + len(words) + 1].astype("i8")
+    text = np.append(np.frombuffer(words.buffers()[2] or b"", "u1"), np.zeros(8, "u1"))
+    eights = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
+    size = np.diff(ends)
+    hashes = mixed(size.astype("u8"), 0)
+    left = np.flatnonzero(size)
+    for done in range(0, LONG_WORD, 8):
+        if not len(left):
+            break
+        part = eights[ends[left] + done] & FIRST_BYTES[np.minimum(size[left] - done, 8)]
+        hashes[left] = mixed(hashes[left] ^ part, 0)
+        left = left[size[left] > done + 8]
+    for at in left:
+        hashes[at] = xxhash.xxh64_intdigest(text[ends[at]:ends[at + 1]])
+    return hashes
 
 
 def word_sets(lines, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct words of an Arrow array of lines: line index and number, both ascending.
 
-    Lower numbers are rarer words. Each distinct word of ``lines`` is hashed once.
+    Lower numbers are rarer words.
     """
     import pyarrow.compute as pc
 
-    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(lines))
-    words = split.flatten().dictionary_encode()
-    hashes = word_hashes(words.dictionary)
+    split = pc.ascii_split_whitespace(lines)
+    words = split.flatten()
+    # White space at either end of a line leaves an empty string there.
+    filled = pc.binary_length(words).to_numpy() > 0
+    hashes = word_hashes(words)[filled]
     codes = rank[hashes >> np.uint64(48)] << np.uint64(48) | hashes & np.uint64(0xFFFFFFFFFFFF)
+    # The smallest type that holds the line numbers is the fastest to sort.
+    line = np.arange(len(lines)).astype(np.min_scalar_type(len(lines)))
+    line = np.repeat(line, pc.list_value_length(split).to_numpy())[filled]
     order = np.argsort(codes)
-    place = np.empty(len(order), "i8")
-    place[order] = np.arange(len(order))
-    line = np.repeat(np.arange(len(lines)), pc.list_value_length(split).to_numpy())
-    # A line without words splits into one empty string.
-    filled = pc.binary_length(words.dictionary).to_numpy()[words.indices.to_numpy()] > 0
-    both = np.sort((line << 32 | place[words.indices.to_numpy()])[filled])
-    both = both[np.diff(both, prepend=-1) != 0]
-    return both >> 32, codes[order][both & 0xFFFFFFFF]
+    order = order[np.argsort(line[order], kind="stable")]
+    line, codes = line[order].astype("i8"), codes[order]
+    new = (np.diff(line, prepend=-1) != 0) | (codes != np.roll(codes, 1))
+    return line[new], codes[new]
 
 
 def sketches(words: np.ndarray, starts: np.ndarray, longs: int) -> list[np.ndarray]:
@@ -246,8 +266,8 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         .select("line", "size", *SKETCH, "alike", "prefix"), "distinct-lines")
 
     alike = distinct.select("line", "size", *SKETCH, F.posexplode("alike").alias("hash", "value"))
-    earliest = alike.groupBy("hash", "value").agg(F.min(F.struct("line", "size", *SKETCH)).alias("b")).select(
-        "hash", "value", "b.*")
+    earliest = alike.groupBy("hash", "value").agg(
+        *(F.min_by(c, "line").alias(c) for c in ("size", *SKETCH)), F.min("line").alias("line"))
     led = (alike.alias("a").join(earliest.alias("b"), ["hash", "value"])
            .where((F.col("b.line") < F.col("a.line")) & may_match(similarity))
            .select(F.col("a.line").alias("line"), F.col("b.line").alias("earlier")).distinct())
