@@ -55,27 +55,27 @@ def investment_score(price, occupancy, rating, availability,
 
 
 def investment_category(score: Column | str) -> Column:
-    """Right-closed bins (0,40] Poor, (40,60] Fair, (60,80] Good, (80,101] Excellent."""
+    """Label of the first category whose highest score is not exceeded; NULL outside all of them."""
     s = _col(score)
-    return (F.when((s > 0) & (s <= 40), "Poor")
-            .when((s > 40) & (s <= 60), "Fair")
-            .when((s > 60) & (s <= 80), "Good")
-            .when((s > 80) & (s <= 101), "Excellent"))
+    expr = F.when(s <= 0, None)
+    for label, highest in R.INVESTMENT_CATEGORIES:
+        expr = expr.when(s <= highest, label)
+    return expr
 
 
 def grade_id(score: Column | str) -> Column:
-    """Left-closed grade bins: >= 80 -> 1, [60, 80) -> 2, [40, 60) -> 3, else 4."""
-    s = _col(score)
-    return (F.when(s >= 80, 1).when(s >= 60, 2).when(s >= 40, 3).otherwise(4)).cast("bigint")
+    """The best grade whose lowest score is reached; the last grade for anything else, NULL included."""
+    *better, last = R.INVESTMENT_GRADES
+    return _banded(_col(score), tuple((g[2], g[0]) for g in better), last[0]).cast("bigint")
 
 
 def price_segment(price: Column | str) -> Column:
     """Nightly price band; NULL falls into the last (luxury) band."""
     p = _col(price)
-    return (F.when(p < 1000, R.SEGMENT_BUDGET)
-            .when(p.between(1000, 2000), R.SEGMENT_MID)
-            .when(p.between(2000, 3500), R.SEGMENT_PREMIUM)
-            .otherwise(R.SEGMENT_LUXURY))
+    expr = F
+    for label, limit, included in R.PRICE_SEGMENTS:
+        expr = expr.when(p <= limit if included else p < limit, label)
+    return expr.otherwise(R.TOP_PRICE_SEGMENT)
 
 
 def room_category(room_type: Column | str) -> Column:

@@ -17,11 +17,17 @@ INVESTMENT_GRADES = (
     (4, "Poor", 0, 39, "Avoid - Low potential"),
 )
 
-# Price segment labels, cheapest first.
-SEGMENT_BUDGET = "Budget (<R1000)"
-SEGMENT_MID = "Mid-Range (R1000-2000)"
-SEGMENT_PREMIUM = "Premium (R2000-3500)"
-SEGMENT_LUXURY = "Luxury (>R3500)"
+# Investment categories, worst first: label and highest score. Scores of 0 or less have none.
+INVESTMENT_CATEGORIES = (("Poor", 40), ("Fair", 60), ("Good", 80), ("Excellent", 101))
+
+# Nightly price bands, cheapest first: label, upper limit, and whether that price still belongs to the band.
+PRICE_SEGMENTS = (
+    ("Budget (<R1000)", 1000, False),
+    ("Mid-Range (R1000-2000)", 2000, True),
+    ("Premium (R2000-3500)", 3500, True),
+)
+# Every other price, an unknown one included.
+TOP_PRICE_SEGMENT = "Luxury (>R3500)"
 
 # Room categories: case-insensitive substring of room_type -> category, first match wins.
 ROOM_CATEGORIES = (
