@@ -14,8 +14,7 @@ from rentscope.sources.tables import DELIVERY
 
 
 # Files read per micro-batch. Each batch rewrites the complete results (occupancy) or probes the
-# staged ids (review ingest), so fewer, larger batches are cheaper. Where files repeat a review id,
-# which of its rows stays depends on the order in which they arrive.
+# staged ids (review ingest), so fewer, larger batches are cheaper.
 FILES_PER_TRIGGER = 64
 
 
@@ -28,7 +27,7 @@ def table_stream(spark: SparkSession, source_dir: str, table: str, glob: str | N
     stream = (spark.readStream.schema(schemas.struct_type(table))
               .option("maxFilesPerTrigger", max_files_per_trigger))
     stream = (stream.option("pathGlobFilter", glob).parquet(source_dir) if glob
-              else stream.parquet(f"{source_dir}/{table}.parquet*"))
+              else stream.parquet(f"{source_dir}/{table}.parque[t]"))  # a stream takes a single file by pattern only
     return stream.withColumn(DELIVERY, F.struct(F.col("_metadata.file_path").alias("file"),
                                                 F.col("_metadata.row_index").alias("pos")))
 
@@ -82,16 +81,18 @@ REVIEW_RAW_COLUMNS = [c for c, _ in schemas.REVIEWS_COLUMNS]
 def review_ingest_stream(spark: SparkSession, source_dir: str, out: str,
                          glob: str | None = None,
                          files_per_trigger: int = FILES_PER_TRIGGER) -> dict[str, str]:
-    """Exactly-once review staging that drops ids already seen anywhere earlier in the stream.
-
-    Per micro-batch: keep the first row per id in file order (a map-side
-    combined ``min_by``), drop ids staged by earlier batches (an anti join
-    that reads only the ``id`` column of the staging table), and write the
-    survivors into the batch's own ``epoch=N`` folder, replacing it. A
-    replayed batch rewrites the same folder with the same rows. Monthly
-    review counts of the survivors are written the same way as deltas.
-
-    Everything runs in the JVM. The anti join reads the staged ids once per
+    """Exactly-once review staging that keeps the first row of each id in file order.
+
+    Per micro-batch: keep the first row per id, drop those that an earlier batch
+    has staged from an earlier place (an anti join that reads only ids and
+    places), and write the survivors into the batch's own ``epoch=N`` folder,
+    replacing it. A replayed batch rewrites the same folder with the same rows.
+    Files may arrive in any order: a row from an earlier place than the staged
+    one is staged as well and takes over its id, so results do not depend on
+    how files are dealt into batches. Monthly review counts are written as
+    deltas, in which a row that was taken over counts negatively.
+
+    Everything runs in the JVM. The staged ids are read once or twice per
     micro-batch, so triggers should be spaced (hourly or daily deliveries),
     not per second.
     """
@@ -99,17 +100,22 @@ def review_ingest_stream(spark: SparkSession, source_dir: str, out: str,
     deltas = f"{out}/monthly_deltas"
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        firsts = first_in_file_order(batch.where(F.col("id").isNotNull()), "id")
+        firsts = first_in_file_order(batch.where(F.col("id").isNotNull()), "id").select(*REVIEW_RAW_COLUMNS, DELIVERY)
         seen = read_if_exists(spark, staging)
-        if seen is not None:
-            earlier = seen.where(F.col("epoch") < epoch_id).select("id")
-            firsts = firsts.join(earlier, "id", "left_anti")
-        write_parquet(firsts.select(*REVIEW_RAW_COLUMNS), f"{staging}/epoch={epoch_id}")
+        earlier = None if seen is None else seen.where(F.col("epoch") < epoch_id)
+        if earlier is not None:
+            staged = earlier.select(F.col("id").alias("_id"), F.col(DELIVERY).alias("_place"))
+            firsts = firsts.join(staged, (F.col("id") == F.col("_id")) & (F.col("_place") < F.col(DELIVERY)), "left_anti")
+        write_parquet(firsts, f"{staging}/epoch={epoch_id}")
         fresh = spark.read.parquet(f"{staging}/epoch={epoch_id}")
-        monthly = (fresh.withColumn("_d", parse_date("date")).where(F.col("_d").isNotNull())
+        counted = fresh.select("listing_id", "date", "review_scores_rating", F.lit(1).alias("sign"))
+        if earlier is not None:
+            replaced = first_in_file_order(earlier.join(fresh.select("id"), "id", "left_semi"), "id")
+            counted = counted.union(replaced.select("listing_id", "date", "review_scores_rating", F.lit(-1)))
+        rated = F.when(F.col("review_scores_rating").isNotNull(), F.col("sign")).otherwise(0)
+        monthly = (counted.withColumn("_d", parse_date("date")).where(F.col("_d").isNotNull())
                    .groupBy("listing_id", first_of_month("_d").alias("month"))
-                   .agg(F.count(F.lit(1)).alias("reviews"),
-                        F.count("review_scores_rating").alias("rated")))
+                   .agg(F.sum("sign").alias("reviews"), F.sum(rated).alias("rated")))
         write_parquet(monthly, f"{deltas}/epoch={epoch_id}")
 
     reviews = table_stream(spark, source_dir, "reviews", glob, files_per_trigger)
@@ -118,13 +124,13 @@ def review_ingest_stream(spark: SparkSession, source_dir: str, out: str,
 
 
 def staged_reviews(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """The staging table written by review_ingest_stream, raw columns only."""
+    """The first row of each id staged by review_ingest_stream, raw columns only."""
     df = read_if_exists(spark, paths["staging"])
-    return df.select(*REVIEW_RAW_COLUMNS) if df is not None else None
+    return first_in_file_order(df, "id").select(*REVIEW_RAW_COLUMNS) if df is not None else None
 
 
 def review_monthly_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """Current monthly review counts: the per-batch deltas summed by key."""
+    """Current monthly review counts: the per-batch deltas summed by key, without months that were emptied."""
     d = spark.read.parquet(paths["monthly_deltas"])
     return d.groupBy("listing_id", "month").agg(F.sum("reviews").cast("bigint").alias("reviews"),
-                                                 F.sum("rated").cast("bigint").alias("rated"))
+                                                 F.sum("rated").cast("bigint").alias("rated")).where("reviews > 0")

@@ -1,5 +1,6 @@
 """Streaming jobs equal the batch results for any batching, and restarts add nothing."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from rentscope.operators import cleaning, metrics
@@ -9,13 +10,16 @@ from rentscope.streaming import jobs
 from tests import oracle
 
 
-def split_into_files(spark, data_dir, table, folder, n_files):
-    """Copy a raw table into ``n_files`` Parquet files that keep the delivery order."""
+def split_into_files(spark, data_dir, table, folder, n_files, last_first=False):
+    """Copy a raw table into ``n_files`` Parquet files whose paths keep the delivery order.
+
+    With ``last_first`` the files are written, and so arrive, in the opposite order.
+    """
     raw = read_raw(spark, data_dir, table)
     ordered = raw.withColumn("_pos", F.col("_delivery.pos")).drop("_delivery")
     total = ordered.count()
     step = -(-total // n_files)
-    for i in range(n_files):
+    for i in sorted(range(n_files), reverse=last_first):
         part = ordered.where((F.col("_pos") >= i * step) & (F.col("_pos") < (i + 1) * step))
         part.orderBy("_pos").drop("_pos").coalesce(1).write.parquet(f"{folder}/{i:03d}")
     return folder
@@ -45,6 +49,19 @@ def test_review_dedup_stream_keeps_first_row_across_batches(spark, data_root, tm
     assert counts == sorted(rows)
 
 
+@pytest.mark.parametrize("files_per_trigger", [1, 2, 64])
+def test_reviews_do_not_depend_on_the_order_of_arrival(spark, data_root, tmp_path, files_per_trigger):
+    data = f"{data_root}/odd"
+    src = split_into_files(spark, data, "reviews", str(tmp_path / "src"), 5, last_first=True)
+    paths = jobs.review_ingest_stream(spark, src + "/*", str(tmp_path / "out"), glob="*.parquet",
+                                      files_per_trigger=files_per_trigger)
+    expected = cleaning.first_in_file_order(read_raw(spark, data, "reviews"), "id").drop("_delivery")
+    staged = jobs.staged_reviews(spark, paths)
+    assert as_set(staged) == as_set(expected.select(*staged.columns))
+    _, rows = oracle.duckdb_rows((oracle.SQL_DIR / "stream_review_monthly_counts.sql").read_text(), data)
+    assert as_set(jobs.review_monthly_counts(spark, paths)) == sorted(rows)
+
+
 def test_occupancy_streams_equal_batch_for_any_batching(spark, data_root, tmp_path):
     data = f"{data_root}/odd"
     src = split_into_files(spark, data, "calendar", str(tmp_path / "src"), 3)
