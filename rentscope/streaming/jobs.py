@@ -105,7 +105,8 @@ def review_ingest_stream(spark: SparkSession, source_dir: str, out: str,
         earlier = None if seen is None else seen.where(F.col("epoch") < epoch_id)
         if earlier is not None:
             staged = earlier.select(F.col("id").alias("_id"), F.col(DELIVERY).alias("_place"))
-            firsts = firsts.join(staged, (F.col("id") == F.col("_id")) & (F.col("_place") < F.col(DELIVERY)), "left_anti")
+            before = (F.col("id") == F.col("_id")) & (F.col("_place") < F.col(DELIVERY))
+            firsts = firsts.join(staged, before, "left_anti")
         write_parquet(firsts, f"{staging}/epoch={epoch_id}")
         fresh = spark.read.parquet(f"{staging}/epoch={epoch_id}")
         counted = fresh.select("listing_id", "date", "review_scores_rating", F.lit(1).alias("sign"))
