@@ -64,14 +64,16 @@ def nearest_points(positions: DataFrame, points: DataFrame, k: int, group: str =
               .where(F.col("_rank") <= k).drop("_rank"))
     levels = F.explode(F.array(*map(F.lit, range(COARSEST, FINEST + 1))))
     full = (points.withColumn("level", levels).groupBy(group, "level", _cube(F.col("level")).alias("cube"))
-            .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k).drop("n"))
-    places = positions.select(*here).distinct()
-    found = (places.withColumn("level", levels).withColumn("cube", _cube(F.col("level")))
-             .join(full, [group, "level", "cube"]).groupBy(*here).agg(F.max("level").alias("level")))
+            .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k))
+    # Spark takes rows for as few as they were before ``explode`` and would broadcast them: all joins here are merged.
+    places = positions.select(*here).distinct().withColumn("level", levels).withColumn("cube", _cube(F.col("level")))
+    found = (places.join(full.hint("merge"), [group, "level", "cube"], "left").groupBy(*here)
+             .agg(F.max(F.when(F.col("n").isNotNull(), F.col("level"))).alias("level")))
     # The k points of the cube lie within its diagonal, so cubes twice as wide reach far enough.
     # A group with fewer points is searched as a whole.
-    asked = written(places.join(found, here, "left").select(
-        *here, F.greatest(F.coalesce("level", F.lit(COARSEST)) - 1, F.lit(COARSEST)).alias("level")), "search-levels")
+    asked = written(found.select(
+        F.monotonically_increasing_id().alias("place"), *here,
+        F.greatest(F.coalesce("level", F.lit(COARSEST)) - 1, F.lit(COARSEST)).alias("level")), "search-levels")
     used = [row[0] for row in asked.select("level").distinct().collect()]
     if not used:
         used = [COARSEST]
@@ -80,15 +82,21 @@ def nearest_points(positions: DataFrame, points: DataFrame, k: int, group: str =
     around = asked
     for axis in "xyz":
         around = around.withColumn(axis, F.explode(F.when(F.col("level") > COARSEST, steps).otherwise(F.array(F.lit(0)))))
-    around = around.select(*here, "level", _cube(F.col("level"), [F.col(axis) for axis in "xyz"]).alias("cube"))
+    around = around.select("place", *here, "level", _cube(F.col("level"), [F.col(axis) for axis in "xyz"]).alias("cube"))
     there = (points.withColumn("level", F.explode(F.array(*map(F.lit, used))))
              .select("id", F.col(group), "level", _cube(F.col("level")).alias("cube"),
                      F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon")))
-    pairs = around.join(there, [group, "level", "cube"]).select(
-        *here, "id", distance_m("latitude", "longitude", "_lat", "_lon").alias("distance_m"))
-    by_distance = Window.partitionBy(*here).orderBy("distance_m", "id")
-    return (pairs.withColumn("_rank", F.row_number().over(by_distance)).where(F.col("_rank") <= k)
-            .groupBy(*here).agg(F.sort_array(F.collect_list(F.struct("distance_m", "id"))).alias("nearest")))
+    # Nothing beyond the diagonal of the cube with k points is needed; two metres allow for rounding.
+    diagonal = F.sqrt(F.lit(3.0)) * F.pow(F.lit(2.0), -F.col("level") - 1)
+    reach = F.when(F.col("level") > COARSEST, 2 * EARTH_RADIUS_M * F.asin(diagonal / 2) + 2)
+    pairs = (around.join(there.hint("merge"), [group, "level", "cube"])
+             .select("place", "id", distance_m("latitude", "longitude", "_lat", "_lon").alias("distance_m"),
+                     reach.alias("reach"))
+             .where(F.col("reach").isNull() | (F.col("distance_m") <= F.col("reach"))))
+    by_distance = Window.partitionBy("place").orderBy("distance_m", "id")
+    nearest = (pairs.withColumn("_rank", F.row_number().over(by_distance)).where(F.col("_rank") <= k)
+               .groupBy("place").agg(F.sort_array(F.collect_list(F.struct("distance_m", "id"))).alias("nearest")))
+    return nearest.join(asked.select("place", *here).hint("merge"), "place").select(*here, "nearest")
 
 
 def comparable_listings(scored: DataFrame, k: int = 5) -> DataFrame:
@@ -103,10 +111,10 @@ def comparable_listings(scored: DataFrame, k: int = 5) -> DataFrame:
     # One more than asked for: a listing finds itself as well.
     near = nearest_points(placed, placed, k + 1).withColumn("near", F.explode("nearest"))
     # Figures are attached per place, before the listings of crowded places are.
-    known = near.select(*here, "near.*").join(placed.select("id", *figures), "id")
+    known = near.select(*here, "near.*").join(placed.select("id", *figures).hint("merge"), "id")
     per_place = known.groupBy(*here).agg(F.sort_array(F.collect_list(
         F.struct("distance_m", "id", *figures))).alias("nearest"))
-    others = placed.select("id", *here).join(per_place, here).select(
+    others = placed.select("id", *here).join(per_place.hint("merge"), here).select(
         "id", F.filter("nearest", lambda other: other["id"] != F.col("id")).alias("others"))
     ranked = others.select("id", F.posexplode(F.slice("others", 1, k)).alias("at", "other"))
     return ranked.select("id", (F.col("at") + 1).alias("rank"), F.col("other.id").alias("comparable_id"),

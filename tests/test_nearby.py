@@ -42,3 +42,8 @@ def test_equals_all_distances(spark, groups):
                         if other[1] == row[1] and other[0] != row[0])[:5]
         expected |= {(row[0], rank, other, far, price, 1.0, 2.0) for rank, (far, other, price) in enumerate(others, 1)}
     assert {tuple(row) for row in comparable_listings(spark.createDataFrame(rows, SCHEMA)).collect()} == expected
+
+
+def test_searched_cubes_are_not_broadcast(spark):
+    found = comparable_listings(spark.createDataFrame(made_up_positions(), SCHEMA))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
