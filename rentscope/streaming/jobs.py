@@ -9,6 +9,7 @@ from rentscope import schemas
 from rentscope.functions import first_of_month, parse_date
 from rentscope.operators.cleaning import first_in_file_order
 from rentscope.operators.metrics import occupied
+from rentscope.session import written
 from rentscope.sources.sinks import read_if_exists, write_parquet
 from rentscope.sources.tables import DELIVERY
 
@@ -78,15 +79,21 @@ def daily_occupancy_stream(spark: SparkSession, source_dir: str, out: str,
 REVIEW_RAW_COLUMNS = [c for c, _ in schemas.REVIEWS_COLUMNS]
 
 
+def repeated_ids(ids: DataFrame) -> DataFrame:
+    """The values of ``id`` that occur more than once, written down so that Spark knows how few they are."""
+    return written(ids.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id"), "repeated-ids")
+
+
 def review_ingest_stream(spark: SparkSession, source_dir: str, out: str,
                          glob: str | None = None,
                          files_per_trigger: int = FILES_PER_TRIGGER) -> dict[str, str]:
     """Exactly-once review staging that keeps the first row of each id in file order.
 
     Per micro-batch: keep the first row per id, drop those that an earlier batch
-    has staged from an earlier place (an anti join that reads only ids and
-    places), and write the survivors into the batch's own ``epoch=N`` folder,
-    replacing it. A replayed batch rewrites the same folder with the same rows.
+    has staged from an earlier place, and write the survivors into the batch's
+    own ``epoch=N`` folder, replacing it. A replayed batch rewrites the same
+    folder with the same rows. Only ids are compared at first: rows whose id
+    occurs once go straight from the delivery to the staging folder.
     Files may arrive in any order: a row from an earlier place than the staged
     one is staged as well and takes over its id, so results do not depend on
     how files are dealt into batches. Monthly review counts are written as
@@ -100,18 +107,24 @@ def review_ingest_stream(spark: SparkSession, source_dir: str, out: str,
     deltas = f"{out}/monthly_deltas"
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        firsts = first_in_file_order(batch.where(F.col("id").isNotNull()), "id").select(*REVIEW_RAW_COLUMNS, DELIVERY)
+        rows = batch.where(F.col("id").isNotNull()).select(*REVIEW_RAW_COLUMNS, DELIVERY)
         seen = read_if_exists(spark, staging)
         earlier = None if seen is None else seen.where(F.col("epoch") < epoch_id)
+        ids = rows.select("id")
+        repeated = repeated_ids(ids if earlier is None else ids.union(earlier.select("id")))
+        firsts = first_in_file_order(rows.join(repeated, "id", "left_semi"), "id")
         if earlier is not None:
-            staged = earlier.select(F.col("id").alias("_id"), F.col(DELIVERY).alias("_place"))
+            staged = earlier.join(repeated, "id", "left_semi").select(F.col("id").alias("_id"),
+                                                                      F.col(DELIVERY).alias("_place"))
             before = (F.col("id") == F.col("_id")) & (F.col("_place") < F.col(DELIVERY))
             firsts = firsts.join(staged, before, "left_anti")
-        write_parquet(firsts, f"{staging}/epoch={epoch_id}")
+        write_parquet(rows.join(repeated, "id", "left_anti").unionByName(firsts).select(*rows.columns),
+                      f"{staging}/epoch={epoch_id}")
         fresh = spark.read.parquet(f"{staging}/epoch={epoch_id}")
         counted = fresh.select("listing_id", "date", "review_scores_rating", F.lit(1).alias("sign"))
         if earlier is not None:
-            replaced = first_in_file_order(earlier.join(fresh.select("id"), "id", "left_semi"), "id")
+            taken_over = fresh.select("id").join(repeated, "id", "left_semi")
+            replaced = first_in_file_order(earlier.join(taken_over, "id", "left_semi"), "id")
             counted = counted.union(replaced.select("listing_id", "date", "review_scores_rating", F.lit(-1)))
         rated = F.when(F.col("review_scores_rating").isNotNull(), F.col("sign")).otherwise(0)
         monthly = (counted.withColumn("_d", parse_date("date")).where(F.col("_d").isNotNull())
@@ -127,7 +140,11 @@ def review_ingest_stream(spark: SparkSession, source_dir: str, out: str,
 def staged_reviews(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """The first row of each id staged by review_ingest_stream, raw columns only."""
     df = read_if_exists(spark, paths["staging"])
-    return first_in_file_order(df, "id").select(*REVIEW_RAW_COLUMNS) if df is not None else None
+    if df is None:
+        return None
+    repeated = repeated_ids(df.select("id"))
+    firsts = first_in_file_order(df.join(repeated, "id", "left_semi"), "id")
+    return df.join(repeated, "id", "left_anti").unionByName(firsts).select(*REVIEW_RAW_COLUMNS)
 
 
 def review_monthly_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from rentscope import schemas
 from rentscope.operators import cleaning, metrics
 from rentscope.plans import streams
 from rentscope.sources.tables import read_raw
@@ -62,6 +63,19 @@ def test_reviews_do_not_depend_on_the_order_of_arrival(spark, data_root, tmp_pat
     assert as_set(jobs.review_monthly_counts(spark, paths)) == sorted(rows)
 
 
+def test_reviews_with_ids_of_their_own_are_staged_as_delivered(spark, tmp_path):
+    # Reviews made up for the test; only id 5 is repeated.
+    ids = [*range(900, 100, -1), 5, 5]
+    rows = [(1, i, "2024-05-01", 3, "Ada", f"stay {at}", 4.0) for at, i in enumerate(ids)]
+    source = str(tmp_path / "src")
+    spark.createDataFrame(rows, schemas.struct_type("reviews")).coalesce(1).write.parquet(f"{source}/reviews.parquet")
+    paths = jobs.review_ingest_stream(spark, source, str(tmp_path / "out"))
+    staged = [r["id"] for r in spark.read.parquet(paths["staging"]).orderBy(F.input_file_name(), "_metadata.row_index")
+              .collect()]
+    assert [i for i in staged if i != 5] == ids[:-2] and staged.count(5) == 1
+    assert {r["comments"] for r in jobs.staged_reviews(spark, paths).where("id = 5").collect()} == {"stay 800"}
+
+
 def test_occupancy_streams_equal_batch_for_any_batching(spark, data_root, tmp_path):
     data = f"{data_root}/odd"
     src = split_into_files(spark, data, "calendar", str(tmp_path / "src"), 3)
