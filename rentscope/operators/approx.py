@@ -1,12 +1,15 @@
 """Approximate statistics for very large deliveries.
 
 Quantiles use Spark's mergeable quantile summaries (``percentile_approx``)
-and distinct counts HyperLogLog++ (``approx_count_distinct``); both combine
-map-side with memory bounded by the accuracy, not by the rows.
+and distinct counts HyperLogLog sketches (``hll_sketch_agg``); both combine
+map-side with memory bounded by the accuracy, not by the rows. A sketch of few
+values stays small, so millions of groups do not each take a full one.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from rentscope import rules as R
 
 # Relative rank error of percentile_approx is 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the HyperLogLog++ distinct count.
+# Relative standard deviation of the HyperLogLog distinct count.
 DISTINCT_RSD = 0.01
 
 
@@ -42,7 +45,9 @@ def approx_neighbourhood_price_quantiles(clean_listings: DataFrame,
 
 def approx_distinct_reviewers(clean_reviews: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Exact reviews and approximate distinct reviewers per listing."""
+    # A sketch of 2 ** n registers is off by 1.04 / sqrt(2 ** n).
+    registers = math.ceil(2 * math.log2(1.04 / rsd))
     return (clean_reviews.where(F.col("listing_id").isNotNull())
             .groupBy("listing_id")
             .agg(F.count(F.lit(1)).alias("reviews"),
-                 F.approx_count_distinct("reviewer_id", rsd).cast("bigint").alias("distinct_reviewers")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("reviewer_id", registers)).alias("distinct_reviewers")))

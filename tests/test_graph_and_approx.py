@@ -74,3 +74,12 @@ def test_approx_statistics_within_bounds(spark, data_root):
         e = est[r["listing_id"]]
         assert e["reviews"] == r["n"]
         assert abs(e["distinct_reviewers"] - r["k"]) <= math.ceil(0.05 * r["k"])
+
+
+def test_a_listing_with_few_reviewers_takes_a_small_sketch(spark):
+    rows = [(1, 7), (1, 7), (1, 8), (2, None), (None, 9)]
+    reviews = spark.createDataFrame(rows, "listing_id bigint, reviewer_id bigint")
+    counted = approx.approx_distinct_reviewers(reviews)
+    assert sorted(map(tuple, counted.collect())) == [(1, 3, 2), (2, 1, 0)]
+    # A plain hash aggregate reserves every register for every listing.
+    assert "ObjectHashAggregate" in counted._jdf.queryExecution().executedPlan().toString()
