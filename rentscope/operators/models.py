@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from rentscope.functions import room_category
 from rentscope.operators.metrics import occupied
+from rentscope.session import written
 
 
 def holdout_flag(key: Column, test_percent: int = 20) -> Column:
@@ -154,22 +155,21 @@ def review_rating_model(clean_reviews: DataFrame, num_features: int = 1 << 16,
         "id", "listing_id", "comments", "review_scores_rating",
         F.when(F.col("review_scores_rating").isNull(), "unrated")
         .when(holdout_flag(F.col("id")), "test").otherwise("train").alias("split"))
-    stages = [
-        RegexTokenizer(inputCol="comments", outputCol="_tok", pattern=r"[^\p{L}\p{N}']+",
-                       toLowercase=True),
-        HashingTF(inputCol="_tok", outputCol="_tf", numFeatures=num_features),
-        IDF(inputCol="_tf", outputCol="_x"),
-        # L-BFGS keeps one gradient vector per task; the normal-equation solver
-        # would build a features-by-features matrix.
-    ]
+    words = RegexTokenizer(inputCol="comments", outputCol="_tok", pattern=r"[^\p{L}\p{N}']+", toLowercase=True)
+    counts = HashingTF(inputCol="_tok", outputCol="_tf", numFeatures=num_features)
+    # Word counts depend on no fit: they are taken once, not again for every regularisation strength.
+    data = written(counts.transform(words.transform(data)).drop("comments", "_tok"), "review-words")
+    # L-BFGS keeps one gradient vector per task; the normal-equation solver
+    # would build a features-by-features matrix.
     regression = LinearRegression(featuresCol="_x", labelCol="review_scores_rating", solver="l-bfgs",
                                   predictionCol="_pred", elasticNetParam=0.0, maxIter=50)
     tuned = TrainValidationSplit(
-        estimator=Pipeline(stages=[*stages, regression]),
+        estimator=Pipeline(stages=[IDF(inputCol="_tf", outputCol="_x"), regression]),
         estimatorParamMaps=ParamGridBuilder().addGrid(regression.regParam, list(reg_grid)).build(),
         evaluator=RegressionEvaluator(labelCol="review_scores_rating", predictionCol="_pred"),
         trainRatio=0.8, seed=seed)
-    model = tuned.fit(data.where(F.col("split") == "train")).bestModel
+    train = data.where(F.col("split") == "train").select("review_scores_rating", "_tf")
+    model = tuned.fit(train).bestModel
     scored = model.transform(data)
     return scored.select(
         "id", "listing_id", "split", "review_scores_rating",

@@ -43,6 +43,17 @@ def test_review_rating_model_learns_words_that_carry_the_stars(spark):
     assert unrated.where(F.col("predicted_rating").isNull()).count() == 0
 
 
+def test_review_rating_model_splits_comments_into_words_once(spark, monkeypatch):
+    fitted = []
+    fit = models.TrainValidationSplit.fit
+    monkeypatch.setattr(models.TrainValidationSplit, "fit", lambda self, data: fitted.append(data) or fit(self, data))
+    # Made-up comments.
+    reviews = spark.createDataFrame([(i, 1, ("good", "bad")[i % 2], 5.0 - i % 2) for i in range(60)],
+                                    "id bigint, listing_id bigint, comments string, review_scores_rating double")
+    assert models.review_rating_model(reviews, num_features=16, reg_grid=(0.1,)).count() == 60
+    assert "comments" not in fitted[0].columns
+
+
 def test_review_rating_model_on_the_delivery_stays_at_the_baseline(spark, data_root):
     # The delivery's comments do not depend on the stars, so the regularised model must
     # not do materially worse than predicting the training mean.
