@@ -233,6 +233,27 @@ def test_repeated_lines_equal_brute_force(docs):
     assert {(r.row, r.place) for r in line_dedup.repeated_lines(source).collect()} == expected
 
 
+def test_lines_sharing_a_word_are_paired_by_length(monkeypatch):
+    rng = np.random.default_rng(3)
+    word, size = np.sort(rng.zipf(1.5, 3000) % 50 - 25), rng.integers(4, 60, 3000)
+    key = np.sort(word << 32 | size)
+    word, size, settled = key >> 32, key & 0xFFFFFFFF, rng.random(3000) < 0.5
+    monkeypatch.setattr(line_dedup, "ENTRIES", 64)
+    monkeypatch.setattr(line_dedup, "PAIRS", 100)
+    rows = pa.RecordBatch.from_pydict({"key": key, "settled": settled})
+    found, groups = Counter(), list(line_dedup.whole_words(rows.slice(at, 70) for at in range(0, 3000, 70)))
+    assert np.array_equal(np.concatenate([group["key"] for group in groups]), key) and len(groups) > 5
+    done = 0
+    for group in groups:
+        words, sizes = group["key"] >> 32, group["key"] & 0xFFFFFFFF
+        for a, b in line_dedup.fitting_pairs(words, sizes, group["settled"], 0.8):
+            found.update(zip((a + done).tolist(), (b + done).tolist()))
+        done += len(words)
+    a, b = np.triu_indices(3000, 1)
+    fits = (word[a] == word[b]) & (size[a] >= 0.8 * size[b] - 1e-9) & ~(settled[a] & settled[b])
+    assert found == Counter(zip(a[fits].tolist(), b[fits].tolist()))
+
+
 PAGE = """<html><body class="has-sidebar"><header class="top"><h1>Site</h1></header><nav><a href=/>Home</a></nav>
 <script>var a = "<p>no</p>"</script><div class="wrapper with-sidebar"><div class="entry-content"><h2>A &amp; B</h2>
 <p>The first   paragraph of a made-up story, with <a href="x">a link</a> in it and some more words.<p>Short one.
