@@ -254,6 +254,14 @@ def test_lines_sharing_a_word_are_paired_by_length(monkeypatch):
     assert found == Counter(zip(a[fits].tolist(), b[fits].tolist()))
 
 
+def test_only_texts_with_lines_to_compare_are_read_again(spark, monkeypatch):
+    docs, wanted = spark.range(1000).selectExpr("id AS row", "'a' AS text"), [0, 63, 64, 700, 999]
+    named = spark.createDataFrame([(row,) for row in wanted], "row long")
+    assert sorted(r.row for r in line_dedup.marked_texts(docs, named).collect()) == wanted
+    monkeypatch.setattr(line_dedup, "MARKS", 2)
+    assert set(wanted) < {r.row for r in line_dedup.marked_texts(docs, named).collect()}
+
+
 PAGE = """<html><body class="has-sidebar"><header class="top"><h1>Site</h1></header><nav><a href=/>Home</a></nav>
 <script>var a = "<p>no</p>"</script><div class="wrapper with-sidebar"><div class="entry-content"><h2>A &amp; B</h2>
 <p>The first   paragraph of a made-up story, with <a href="x">a link</a> in it and some more words.<p>Short one.
