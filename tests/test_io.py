@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from rentscope.plans import etl
 from rentscope.plans.delivery import Delivery
-from rentscope.sources.csv import read_csv_delivery
+from rentscope.sources.csv import MISSING_MARKERS, read_csv_delivery
 from rentscope.sources.sinks import export_csv, read_csv_export, to_csv_frame
 from rentscope.sources.tables import read_raw
 
@@ -80,3 +80,18 @@ def test_gzip_csv_delivery(spark, data_root, tmp_path):
     assert back.count() == raw.count()
     first = back.orderBy("_delivery").drop("_delivery").first()
     assert tuple(first) == tuple(raw.first())
+
+
+def test_unordered_csv_table_is_typed_but_not_stored(spark, fresh_output, tmp_path):
+    # Made-up calendar: one row per missing marker, then one with a price.
+    made_up = [(str(n), "2026-01-01", "t", marker or None) for n, marker in enumerate(MISSING_MARKERS)]
+    made_up.append(("99.0", "2026-01-01", "f", "$1,250.00"))
+    (spark.createDataFrame(made_up, "listing_id string, date string, available string, price string").coalesce(1)
+     .write.options(header="true", compression="gzip").csv(str(tmp_path / "calendar.csv")))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    back = read_csv_delivery(spark, str(tmp_path / "calendar.csv"), "calendar", ordered=False)
+    assert back.columns == ["listing_id", "date", "available", "price"]
+    assert all(file.endswith(".csv.gz") for file in back.inputFiles())
+    assert {r["listing_id"]: r["price"] for r in back.collect()} == {
+        **dict.fromkeys(range(len(MISSING_MARKERS))), 99: "$1,250.00"}
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
